@@ -45,17 +45,23 @@ def drop_tokens(c, words) -> Column:
     return join_tokens(arr)
 
 
+# A noncharacter used to mark match boundaries; text that already contains it
+# takes the slower path below, so no input is altered.
+_MARK = "\uffff"
+
+
 def replace_spans(c, pattern: str, mapping: Mapping[str, str], pad: bool = False) -> Column:
     """Replace each match of ``pattern`` that is a key of ``mapping`` by its value.
 
-    The text is cut at the matches (``split``) and the matches are listed
-    (``regexp_extract_all``); both scan left to right with the same pattern, so
-    piece i is followed by match i. Matches that are not keys stay unchanged;
-    with ``pad`` each inserted value gets one space on either side.
+    Matches are wrapped in a marker character by one ``regexp_replace`` (whose
+    pattern is compiled once per task), and the text is split on that single
+    character, which needs no regex: the odd pieces are the matches. Matches
+    that are not keys stay unchanged; with ``pad`` each inserted value gets one
+    space on either side. Text that already contains the marker is cut with
+    ``split`` on the pattern and listed with ``regexp_extract_all`` instead.
     """
     c = F.col(c) if isinstance(c, str) else c
-    between = F.split(c, pattern, -1)
-    found = F.regexp_extract_all(c, F.lit(pattern), 0)
+    keys = list(mapping)
 
     def render(match: Column) -> Column:
         if not mapping:
@@ -63,10 +69,15 @@ def replace_spans(c, pattern: str, mapping: Mapping[str, str], pad: bool = False
         value = F.try_element_at(literal_map(mapping), match)
         if pad:
             value = F.concat(F.lit(" "), value, F.lit(" "))
-        return F.when(match.isin(list(mapping)), value).otherwise(match)
+        return F.when(match.isin(keys), value).otherwise(match)
+
+    marked = F.regexp_replace(c, pattern, _MARK + "$0" + _MARK)
+    pieces = F.split(marked, _MARK, -1)
+    fast = F.array_join(F.transform(pieces, lambda p, i: F.when(i % 2 == 1, render(p)).otherwise(p)), "")
 
-    pieces = F.transform(
-        between,
-        lambda piece, i: F.concat(piece, F.coalesce(render(F.try_element_at(found, i + 1)), F.lit(""))),
+    between = F.split(c, pattern, -1)
+    found = F.regexp_extract_all(c, F.lit(pattern), 0)
+    slow = F.array_join(
+        F.zip_with(between, found, lambda piece, m: F.concat(piece, F.coalesce(render(m), F.lit("")))), ""
     )
-    return F.array_join(pieces, "")
+    return F.when(F.instr(c, _MARK) > 0, slow).otherwise(fast)
