@@ -10,7 +10,6 @@ before the exchange.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidings.schema import IDENTITY, POST_FIELDS, STORE_COLUMNS
@@ -45,25 +44,22 @@ def merge_into_store(store: DataFrame, incoming: DataFrame) -> DataFrame:
     they were. Each incoming identity ends as one document with the incoming
     fields and timestamp; it keeps the smallest doc_id that identity had in the
     store, or gets a new one. Merging the same input again changes nothing.
+
+    The smallest stored doc_id per identity is a partial aggregate, combined
+    map-side. Stored rows meet the incoming identities in an anti-join, where
+    adaptive execution splits an identity that holds a large share of the
+    store; nothing gathers a group's rows in one place.
     """
     store = store.select(*STORE_COLUMNS)
     legacy = store.where(~_has_identity())
-    stored = store.where(_has_identity()).withColumn("_src", F.lit(0))
-    fresh = incoming.select(F.lit(None).cast("string").alias("doc_id"), *STORE_COLUMNS[1:]).withColumn(
-        "_src", F.lit(1)
-    )
-    both = stored.unionByName(fresh)
-    per_identity = Window.partitionBy(*IDENTITY)
-    marked = both.select(
-        "*",
-        F.max("_src").over(per_identity).alias("_incoming"),
-        F.min(F.when(F.col("_src") == 0, F.col("doc_id"))).over(per_identity).alias("_first_id"),
+    stored = store.where(_has_identity())
+    incoming = incoming.select(*STORE_COLUMNS[1:])
+    first_ids = stored.groupBy(*IDENTITY).agg(F.min("doc_id").alias("_first_id"))
+    untouched = stored.join(incoming.select(*IDENTITY), list(IDENTITY), "left_anti")
+    updated = incoming.join(first_ids, list(IDENTITY), "left").select(
+        F.coalesce(F.col("_first_id"), new_doc_id()).alias("doc_id"), *STORE_COLUMNS[1:]
     )
-    untouched = marked.where(F.col("_incoming") == 0).select(*STORE_COLUMNS)
-    updated = marked.where(F.col("_src") == 1).withColumn(
-        "doc_id", F.coalesce(F.col("_first_id"), new_doc_id())
-    ).select(*STORE_COLUMNS)
-    return legacy.unionByName(untouched).unionByName(updated)
+    return legacy.unionByName(untouched.select(*STORE_COLUMNS)).unionByName(updated)
 
 
 __all__ = ["dedupe_store", "merge_into_store", "new_doc_id", "POST_FIELDS"]

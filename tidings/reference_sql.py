@@ -34,6 +34,9 @@ def statements() -> dict[str, str]:
         "contraction_variants": "contraction_variants",
         "expand_contractions": "expand_contractions",
         "lexicon_csv": "lexicon_csv",
+        "load_abbreviation_lexicons": "load_abbreviation_lexicons",
+        "expand_abbreviations": "expand_abbreviations",
+        "emoji_to_words": "emoji_to_words",
         "lexicon_invert": "lexicon_invert",
         "emoticon_variants": "emoticon_variants",
         "lemma_table_top_pos": "lemma_table_top_pos",
