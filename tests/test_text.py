@@ -153,3 +153,8 @@ def test_operators_keep_other_columns_and_rows(spark, lex):
     out = T.expand_abbreviations(T.lowercase(df), lexicons=lex, output="clean")
     assert out.columns == ["id", "text", "other", "clean"]
     assert out.count() == 3
+
+
+def test_default_stop_words_without_a_table(spark):
+    out = run_text(T.drop_stop_words, spark, ["the stock is up"], lexicons=T.Lexicons())
+    assert out == ["stock"]

@@ -21,8 +21,9 @@ from tidings.functions import text as T
 from tidings.operators import lexicons as X
 from tidings.operators.lookup_join import drop_tokens_by_join, replace_tokens_by_join
 
-# Lexicons up to this many entries become literals in the plan.
-MAX_LITERAL_ENTRIES = 20_000
+# Lexicons up to this many entries become literals in the plan (a few MB at
+# most, shipped once per stage); larger ones are joined instead.
+MAX_LITERAL_ENTRIES = 200_000
 
 
 def _apply(df: DataFrame, column: str, output: str | None, expr) -> DataFrame:
@@ -95,7 +96,14 @@ class Lexicons:
         return X.lemma_top_pos(self._need("lemma_forms"))
 
     def stop_word_table(self) -> DataFrame:
-        return X.distinct_words(self._need("stop_words"))
+        if self.stop_words is None:
+            # Without a table, Spark ML's English list is the default.
+            from pyspark.ml.feature import StopWordsRemover
+
+            spark = SparkSession.getActiveSession()
+            words = StopWordsRemover.loadDefaultStopWords("english")
+            return spark.createDataFrame([(w,) for w in words], "word string")
+        return X.distinct_words(self.stop_words)
 
     # Literal forms, when the checked size allows; None means "use a join".
     def _mapping(self, name: str, table, key: str, value: str):
