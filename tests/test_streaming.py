@@ -170,3 +170,19 @@ def test_store_merge_per_batch_is_replay_safe(spark, scratch):
     assert final.where(F.col("doc_id") == "x2").count() == 1
     # One legacy document plus the 20 subscribed identities among offsets 0..29.
     assert final.count() == final.select("doc_id").distinct().count() == 1 + 20
+
+
+def test_command_line_ingest_with_quarantine(spark, scratch):
+    from tidings.cli import main
+
+    src = f"{scratch}/in"
+    os.makedirs(src)
+    _drop_file(spark, _records(spark, 0, 30), src, "a")
+    main(["--files", src, "--output", f"{scratch}/posts", "--checkpoint", f"{scratch}/ck",
+          "--quarantine", f"{scratch}/bad", "--trigger", "available_now"])
+    posts = _table(spark, f"{scratch}/posts")
+    bad = spark.read.parquet(f"{scratch}/bad")
+    assert posts.count() == 20
+    # Offsets 0 and 13 and 26 carry "{bad"; 26 is on an unsubscribed topic.
+    assert sorted(r.offset for r in bad.collect()) == [0, 13]
+    assert posts.where(F.col("offset").isin(0, 13)).count() == 2

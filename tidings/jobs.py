@@ -17,6 +17,7 @@ from tidings.operators import records as R
 from tidings.operators import text as T
 from tidings.plans import clean as C
 from tidings.plans import store as S
+from tidings.plans.parallel import spread
 from tidings.schema import (
     ENVELOPE_COLUMNS,
     ENVELOPE_SCHEMA,
@@ -37,7 +38,7 @@ def _lexicons(spark: SparkSession, root: str) -> T.Lexicons:
 
 
 def _posts_text(spark: SparkSession, root: str) -> DataFrame:
-    return src.read_store(spark, root).select("doc_id", "text")
+    return spread(src.read_store(spark, root).select("doc_id", "text"))
 
 
 def _read_back(spark: SparkSession, path: str, schema: StructType, columns) -> DataFrame:
@@ -271,7 +272,7 @@ def lemmatize_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _clean_table(spark: SparkSession, root: str, job: str, steps) -> DataFrame:
-    cleaned = C.clean(src.read_store(spark, root), _lexicons(spark, root), steps)
+    cleaned = C.clean(spread(src.read_store(spark, root)), _lexicons(spark, root), steps)
     out = f"{new_run_folder(spark, job)}/posts"
     write_partitioned(cleaned, out)
     return _read_back(spark, out, STORE_SCHEMA, ["doc_id", "text"])
