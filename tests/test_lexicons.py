@@ -70,3 +70,14 @@ def test_lemma_top_pos(spark):
     assert got["saw"] == ("v", "see")
     assert got["leaves"] == ("n", "leaf")
     assert got["rising"] == ("v", "rise")
+
+
+def test_csv_extra_fields_quotes_and_spaces(spark):
+    lines = spark.createDataFrame(
+        [("C", 1, "a,b,c"), ("C", 2, '"q,1",v'), ("C", 3, 'k,"x,y",z'), ("C", 4, " sp ,  val "),
+         ("C", 5, '"a""b",c')],
+        "lexicon string, line_no int, line string",
+    )
+    assert _rows(X.abbreviation_lexicons(lines)) == [
+        ("C", "a", "b"), ("C", 'a"b', "c"), ("C", "k", "x,y"), ("C", "q,1", "v"), ("C", "sp", "  val ")
+    ]

@@ -186,3 +186,19 @@ def test_command_line_ingest_with_quarantine(spark, scratch):
     # Offsets 0 and 13 and 26 carry "{bad"; 26 is on an unsubscribed topic.
     assert sorted(r.offset for r in bad.collect()) == [0, 13]
     assert posts.where(F.col("offset").isin(0, 13)).count() == 2
+
+
+def test_replayed_merge_batch_writes_nothing_new(spark, scratch):
+    from tidings.sinks import versions
+
+    root = f"{scratch}/store"
+    merge = S.StoreMerge(root, None)
+    batch = _records(spark, 0, 12)
+    merge(batch, 0)
+    first = versions.latest_version(spark, root)
+    merge(batch, 0)  # the same epoch again, as after a failure before the commit
+    assert versions.latest_version(spark, root) == first
+    assert len(os.listdir(f"{root}/v=0")) == 1
+    merge(_records(spark, 10, 6), 1)
+    merged = S.read_current_store(spark, root)
+    assert merged.count() == merged.select("topic", "partition", "offset").distinct().count() == 11
