@@ -40,11 +40,12 @@ def test_join_path_matches_literal_path(spark, op):
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
 
 
-def test_join_path_with_row_key_and_shuffle(spark):
+def test_join_path_with_shuffle_and_repeated_texts(spark):
     from tidings.operators.lookup_join import replace_tokens_by_join
 
     lex = spark.createDataFrame([("a", "x"), ("b", "y")], "key string, value string")
-    df = texts(spark, ["a b c a", None, ""])
-    out = replace_tokens_by_join(df, "text", "out", lex, row_key="doc_id", broadcast_rows=0)
+    df = texts(spark, ["a b c a", None, "", "a b c a", " \t "]).repartition(3)
+    out = replace_tokens_by_join(df, "text", "out", lex, broadcast_rows=0)
     assert "Exchange" in _plan(out)
-    assert sorted((r.doc_id, r.out) for r in out.collect()) == [("0", "x y c x"), ("1", None), ("2", "")]
+    assert sorted((r.doc_id, r.out) for r in out.collect()) == [
+        ("0", "x y c x"), ("1", None), ("2", ""), ("3", "x y c x"), ("4", "")]

@@ -1,10 +1,17 @@
 """Token lookups for lexicons too large to fold into the plan as literals.
 
-The text is exploded to (row, position, token), joined to the lexicon on the
-token and regrouped by row. A lexicon whose row count is under a checked bound
-is broadcast; above it the join shuffles and adaptive execution splits hot
-tokens (a few words such as "the" can be a large share of all tokens). The
-regroup is keyed by row, so a group never exceeds one document's tokens.
+The work is done once per distinct text: distinct texts are exploded to
+(text, position, token), joined to the lexicon on the token and regrouped by
+text; the rewritten texts are then joined back to the rows. Keying by the text
+itself needs no generated row ids, so a recomputed task after a lost executor
+produces exactly the same rows, and repeated texts (a bot posting the same
+message) are processed once.
+
+A lexicon whose row count is under a checked bound is broadcast; above it the
+join shuffles and adaptive execution splits hot keys: a few tokens such as
+"the" are a large share of all tokens, and a repeated text can be a large share
+of all rows. The distinct step aggregates map-side first, and a regroup holds
+one text's tokens, so no task gathers an unbounded group.
 """
 
 from __future__ import annotations
@@ -17,42 +24,24 @@ from tidings.functions.text import join_tokens, tokens
 # Lexicons up to this many rows are broadcast to every task.
 BROADCAST_ROWS = 2_000_000
 
-ROW_ID = "_tidings_row"
-
-
-def _with_row_key(df: DataFrame, row_key: str | None) -> tuple[DataFrame, str]:
-    if row_key:
-        return df, row_key
-    # Deterministic for a given input partitioning, which holds for file scans
-    # and is what a task retry recomputes from.
-    return df.withColumn(ROW_ID, F.monotonically_increasing_id()), ROW_ID
 
-
-def _token_join(
-    df: DataFrame,
-    column: str,
-    output: str,
-    lexicon: DataFrame,
-    drop: bool,
-    row_key: str | None,
-    broadcast_rows: int,
-) -> DataFrame:
-    base, rid = _with_row_key(df, row_key)
-    exploded = base.select(rid, F.posexplode(tokens(F.col(column))).alias("_pos", "_tok"))
+def _token_join(df: DataFrame, column: str, output: str, lexicon: DataFrame, drop: bool,
+                broadcast_rows: int) -> DataFrame:
+    distinct_texts = df.select(F.col(column).alias("_src")).where(F.col("_src").isNotNull()).distinct()
+    exploded = distinct_texts.select("_src", F.posexplode(tokens(F.col("_src"))).alias("_pos", "_tok"))
     small = lexicon.limit(broadcast_rows + 1).count() <= broadcast_rows
     lex = F.broadcast(lexicon) if small else lexicon
     joined = exploded.join(lex, exploded["_tok"] == lex["_key"], "left")
     if drop:
-        joined = joined.where(F.col("_key").isNull()).select(rid, "_pos", F.col("_tok").alias("_out"))
+        joined = joined.where(F.col("_key").isNull()).select("_src", "_pos", F.col("_tok").alias("_out"))
     else:
-        joined = joined.select(rid, "_pos", F.coalesce(F.col("_rep"), F.col("_tok")).alias("_out"))
-    regrouped = joined.groupBy(rid).agg(
-        F.sort_array(F.collect_list(F.struct("_pos", "_out"))).alias("_parts")
-    )
-    rebuilt = regrouped.select(rid, join_tokens(F.transform("_parts", lambda p: p["_out"])).alias("_text"))
+        joined = joined.select("_src", "_pos", F.coalesce(F.col("_rep"), F.col("_tok")).alias("_out"))
+    regrouped = joined.groupBy("_src").agg(F.sort_array(F.collect_list(F.struct("_pos", "_out"))).alias("_parts"))
+    rewritten = regrouped.select("_src", join_tokens(F.transform("_parts", lambda p: p["_out"])).alias("_text"))
+    out = df.join(rewritten, df[column] == rewritten["_src"], "left")
+    # Texts with no tokens (empty or blank) have no regrouped row and become "".
     text = F.when(F.col(column).isNotNull(), F.coalesce(F.col("_text"), F.lit("")))
-    out = base.join(rebuilt, rid, "left").withColumn(output, text).drop("_text")
-    return out.drop(ROW_ID) if not row_key else out
+    return out.withColumn(output, text).drop("_src", "_text")
 
 
 def replace_tokens_by_join(
@@ -62,16 +51,12 @@ def replace_tokens_by_join(
     lexicon: DataFrame,
     key: str = "key",
     value: str = "value",
-    row_key: str | None = None,
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Replace each token equal to a lexicon key by its value (one pass).
-
-    ``lexicon`` must have one row per key. ``row_key`` names a unique column of
-    ``df``; without one a row id is generated from the input partitioning.
-    """
+    ``lexicon`` must have one row per key."""
     lex = lexicon.select(F.col(key).alias("_key"), F.col(value).alias("_rep"))
-    return _token_join(df, column, output, lex, False, row_key, broadcast_rows)
+    return _token_join(df, column, output, lex, False, broadcast_rows)
 
 
 def drop_tokens_by_join(
@@ -80,9 +65,8 @@ def drop_tokens_by_join(
     output: str,
     words: DataFrame,
     word: str = "word",
-    row_key: str | None = None,
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Drop tokens found in ``words``, keeping the order and repeats of the rest."""
     lex = words.select(F.col(word).alias("_key")).distinct()
-    return _token_join(df, column, output, lex, True, row_key, broadcast_rows)
+    return _token_join(df, column, output, lex, True, broadcast_rows)

@@ -210,37 +210,47 @@ def emoticons_to_words(df, column="text", output=None, lexicons: Lexicons | None
     return _apply(df, column, output, lambda c: L.replace_spans(c, pattern, mapping, pad))
 
 
-def _replace_tokens(df, column, output, mapping, table, key, value, row_key):
+def _too_large_for_stream(df):
+    if df.isStreaming:
+        raise ValueError(
+            "this lexicon is above max_literal_entries; on a stream, run the step per micro-batch "
+            "(foreachBatch) so it can join"
+        )
+
+
+def _replace_tokens(df, column, output, mapping, table, key, value):
     if mapping is not None:
         return _apply(df, column, output, lambda c: L.replace_tokens(c, mapping))
-    return replace_tokens_by_join(df, column, output or column, table(), key, value, row_key)
+    _too_large_for_stream(df)
+    return replace_tokens_by_join(df, column, output or column, table(), key, value)
 
 
-def expand_contractions(df, column="text", output=None, lexicons: Lexicons | None = None, row_key=None):
+def expand_contractions(df, column="text", output=None, lexicons: Lexicons | None = None):
     lx = _lex(lexicons)
     return _replace_tokens(
-        df, column, output, lx.contraction_map(), lx.contraction_table, "phrase", "expansion", row_key
+        df, column, output, lx.contraction_map(), lx.contraction_table, "phrase", "expansion"
     )
 
 
-def expand_abbreviations(df, column="text", output=None, lexicons: Lexicons | None = None, row_key=None):
+def expand_abbreviations(df, column="text", output=None, lexicons: Lexicons | None = None):
     lx = _lex(lexicons)
-    return _replace_tokens(df, column, output, lx.abbreviation_map(), lx.abbreviations, "key", "value", row_key)
+    return _replace_tokens(df, column, output, lx.abbreviation_map(), lx.abbreviations, "key", "value")
 
 
-def lemmatize(df, column="text", output=None, lexicons: Lexicons | None = None, row_key=None):
+def lemmatize(df, column="text", output=None, lexicons: Lexicons | None = None):
     """Replace each token that is a known word form by the lemma of its
     top-ranked reading (one pass: lemmas are not looked up again)."""
     lx = _lex(lexicons)
-    return _replace_tokens(df, column, output, lx.lemma_map(), lx.lemma_table, "form", "lemma", row_key)
+    return _replace_tokens(df, column, output, lx.lemma_map(), lx.lemma_table, "form", "lemma")
 
 
-def drop_stop_words(df, column="text", output=None, lexicons: Lexicons | None = None, row_key=None):
+def drop_stop_words(df, column="text", output=None, lexicons: Lexicons | None = None):
     lx = _lex(lexicons)
     words = lx.stop_word_list()
     if words is not None:
         return _apply(df, column, output, lambda c: L.drop_tokens(c, words))
-    return drop_tokens_by_join(df, column, output or column, lx.stop_word_table(), "word", row_key)
+    _too_large_for_stream(df)
+    return drop_tokens_by_join(df, column, output or column, lx.stop_word_table(), "word")
 
 
 def tokenize(df, column="text", output="tokens"):

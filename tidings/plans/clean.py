@@ -81,7 +81,6 @@ def clean(
     steps: Iterable = DEFAULT_STEPS,
     column: str = "text",
     output: str | None = None,
-    row_key: str | None = None,
 ) -> DataFrame:
     """Apply ``steps`` in order to ``column``; the result goes to ``output``
     (default: ``column``). Other columns and the row count are kept."""
@@ -94,8 +93,6 @@ def clean(
         options = dict(options)
         if name in _LEXICON_STEPS:
             options["lexicons"] = lexicons
-            if name in ("expand_contractions", "expand_abbreviations", "drop_stop_words", "lemmatize"):
-                options["row_key"] = row_key
         df = STEPS[name](df, column=current, output=target, **options)
         current = target
     return df

@@ -132,8 +132,6 @@ def start_lemmatize(
 ) -> StreamingQuery:
     """Lemmatize stored posts as they arrive. With a lexicon small enough for a
     literal lookup the step is stateless, so each micro-batch is independent."""
-    if lexicons.lemma_map() is None:
-        raise ValueError("a lemma table this large needs the batch job (it joins per batch)")
     return stream_writer(lemmatize(store, column, lexicons=lexicons), checkpoint, None, trigger).start(output)
 
 
