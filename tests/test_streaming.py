@@ -202,3 +202,14 @@ def test_replayed_merge_batch_writes_nothing_new(spark, scratch):
     merge(_records(spark, 10, 6), 1)
     merged = S.read_current_store(spark, root)
     assert merged.count() == merged.select("topic", "partition", "offset").distinct().count() == 11
+
+
+def test_stateless_ingest_without_dedupe(spark, scratch):
+    src = f"{scratch}/in"
+    os.makedirs(src)
+    _drop_file(spark, _records(spark, 0, 30), src, "a")
+    query = S.start_ingest(_stream(spark, src), f"{scratch}/posts", f"{scratch}/ck", trigger="available_now",
+                           dedupe=False)
+    S.run_to_end(query)
+    assert not os.path.exists(f"{scratch}/ck/state")
+    assert _table(spark, f"{scratch}/posts").count() == 20

@@ -57,6 +57,8 @@ def main(argv=None) -> None:
             _records(spark, args), args.output, f"{args.checkpoint}/posts", args.topics,
             steps=DEFAULT_STEPS if args.clean else None, lexicons=lexicons,
             raw_payload=args.raw_payload, trigger=args.trigger,
+            # Kafka offsets are delivered once per checkpoint; exports may repeat records.
+            dedupe=not args.kafka,
         )
     ]
     if args.quarantine:

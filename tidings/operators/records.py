@@ -90,6 +90,7 @@ def ingest_records(
     records: DataFrame,
     topics: Iterable[str] = SUBSCRIBED_TOPICS,
     raw_payload: bool = False,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Subscribed topics, one row per identity, parsed and flattened.
 
@@ -97,8 +98,13 @@ def ingest_records(
     deduplication shuffles only identity plus payload, and each payload is
     parsed once. With ``raw_payload`` a ``raw_value`` column keeps the decoded
     payload of records that are not a readable post (null otherwise).
+
+    ``dedupe=False`` skips the identity deduplication, for sources that never
+    deliver an identity twice (a Kafka source under one checkpoint).
     """
-    rows = dedupe_records(subscribed(records, topics).select(*ENVELOPE_COLUMNS))
+    rows = subscribed(records, topics).select(*ENVELOPE_COLUMNS)
+    if dedupe:
+        rows = dedupe_records(rows)
     if not raw_payload:
         return flatten_posts(parse_posts(rows))
     text = payload_text(F.col("value"))

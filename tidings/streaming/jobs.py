@@ -34,13 +34,19 @@ def start_ingest(
     lexicons: Lexicons | None = None,
     raw_payload: bool = False,
     trigger: str | None = None,
+    dedupe: bool = True,
 ) -> StreamingQuery:
     """Parse the subscribed topics' records into a post table partitioned by topic.
 
     ``steps`` (e.g. ``DEFAULT_STEPS``) cleans the text before it is stored;
     ``raw_payload`` adds ``raw_value`` for records that are not a readable post.
+
+    ``dedupe`` keeps every seen identity in the state store so that records
+    delivered twice (replayed exports) are stored once. A Kafka source under one
+    checkpoint delivers each offset once and the file sink ignores a replayed
+    batch, so ``dedupe=False`` is safe there and keeps the query stateless.
     """
-    posts = R.ingest_records(records, topics, raw_payload)
+    posts = R.ingest_records(records, topics, raw_payload, dedupe)
     if steps:
         posts = clean(posts, lexicons, steps)
     return stream_writer(posts, checkpoint, "topic", trigger).start(output)
