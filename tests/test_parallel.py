@@ -17,3 +17,18 @@ def test_spread_small_input(spark):
 def test_spread_leaves_wide_input_alone(spark):
     wide = spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism * 2)
     assert _exchanges(spread(wide)) == _exchanges(wide) == 0
+
+
+def test_rebalanced_partitioned_write(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tidings.sinks.tables import write_partitioned
+
+    df = spark.range(0, 5000, 1, 16).withColumn("topic", F.when(F.col("id") % 3 == 0, "A").otherwise("B"))
+    out = write_partitioned(df, f"{scratch}/t", rebalance=True)
+    back = spark.read.parquet(out)
+    assert back.count() == 5000
+    files = [f for f in os.listdir(f"{out}/topic=A") if f.endswith(".parquet")]
+    assert 1 <= len(files) < 16

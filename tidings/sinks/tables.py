@@ -12,8 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: str | None = "topic", fmt: str = "parquet") -> str:
-    """Write ``df`` to a new folder ``path``, one subfolder per ``partition_by`` value."""
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    partition_by: str | None = "topic",
+    fmt: str = "parquet",
+    rebalance: bool = False,
+) -> str:
+    """Write ``df`` to a new folder ``path``, one subfolder per ``partition_by`` value.
+
+    Each task writes one file per topic it holds. ``rebalance`` adds one
+    exchange so that adaptive execution groups rows by topic into tasks of its
+    advisory size, splitting a large topic over many tasks: fewer, evenly sized
+    files, never a write limited to one task per topic.
+    """
+    if rebalance and partition_by:
+        df = df.hint("rebalance", partition_by)
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
