@@ -24,6 +24,10 @@ from tidings.functions.text import join_tokens, tokens
 
 # Lexicons up to this size use a single map behind an IN test.
 SINGLE_MAP_KEYS = 64
+# Up to this size an IN test (a hash set after optimization) screens out
+# misses before the bucketed map is consulted; it is built key by key, so
+# larger lexicons rely on the buckets alone.
+GUARD_KEYS = 5_000
 # Target number of keys per bucket for larger lexicons.
 BUCKET_KEYS = 16
 
@@ -69,13 +73,15 @@ def lookup(value: Column, mapping: Mapping[str, str], default: Column | None = N
         return F.when(value.isin(list(mapping)), F.try_element_at(literal_map(mapping), value)).otherwise(fallback)
     maps, count = _bucketed(mapping)
     found = F.try_element_at(F.element_at(maps, bucket_index(value, count)), value)
+    if len(mapping) <= GUARD_KEYS:
+        return F.when(value.isin(list(mapping)), found).otherwise(fallback)
     return F.when(found.isNotNull(), found).otherwise(fallback)
 
 
 def member(value: Column, words: Iterable[str]) -> Column:
     """True when ``value`` is one of ``words`` (false for null)."""
     words = sorted(set(words))
-    if len(words) <= SINGLE_MAP_KEYS:
+    if len(words) <= GUARD_KEYS:
         return F.coalesce(value.isin(words), F.lit(False))
     marker = lookup(value, {w: "" for w in words}, F.lit(None).cast("string"))
     return marker.isNotNull()
