@@ -148,7 +148,9 @@ def test_document_sink_upserts_and_fails_loudly(spark, scratch):
     assert os.path.exists(f"{store}/closed.log")
 
 
-def test_store_merge_per_batch_is_replay_safe(spark, scratch):
+def test_store_upserts_per_batch(spark, scratch):
+    from tidings.plans.upserts import compact_store, current_store
+
     src = f"{scratch}/in"
     os.makedirs(src)
     _drop_file(spark, _records(spark, 0, 20), src, "a")
@@ -163,13 +165,24 @@ def test_store_merge_per_batch_is_replay_safe(spark, scratch):
         STORE_SCHEMA,
     ).write.parquet(initial)
     root = f"{scratch}/store"
-    S.run_to_end(S.start_store_merge(_stream(spark, src), root, f"{scratch}/ck", initial, trigger="available_now"))
-    final = S.read_current_store(spark, root, initial)
+    S.run_to_end(S.start_store_upserts(_stream(spark, src), root, f"{scratch}/ck", trigger="available_now"))
+    final = current_store(spark, root, initial)
     rows = {(r.topic, r.partition, r.offset): r for r in final.collect() if r.partition is not None}
     assert rows[("Trend", 0, 0)].doc_id == "x0" and rows[("Trend", 0, 0)].text is None  # "{bad" payload
     assert final.where(F.col("doc_id") == "x2").count() == 1
     # One legacy document plus the 20 subscribed identities among offsets 0..29.
     assert final.count() == final.select("doc_id").distinct().count() == 1 + 20
+    # The same result as merging everything at once, before and after compaction.
+    want = sorted(map(tuple, final.collect()))
+    base = compact_store(spark, root, initial)
+    assert sorted(d for d in os.listdir(base) if d.startswith("topic=")) == ["topic=Trend", "topic=Tweet.AAPL"]
+    assert sorted(map(tuple, current_store(spark, root, initial).collect())) == want
+    # A restart with nothing new records nothing; a new file is applied over the base.
+    S.run_to_end(S.start_store_upserts(_stream(spark, src), root, f"{scratch}/ck", trigger="available_now"))
+    assert sorted(map(tuple, current_store(spark, root, initial).collect())) == want
+    _drop_file(spark, _records(spark, 40, 3), src, "c")
+    S.run_to_end(S.start_store_upserts(_stream(spark, src), root, f"{scratch}/ck", trigger="available_now"))
+    assert current_store(spark, root, initial).count() == 1 + 20 + 2
 
 
 def test_command_line_ingest_with_quarantine(spark, scratch):
@@ -188,20 +201,19 @@ def test_command_line_ingest_with_quarantine(spark, scratch):
     assert posts.where(F.col("offset").isin(0, 13)).count() == 2
 
 
-def test_replayed_merge_batch_writes_nothing_new(spark, scratch):
+def test_replayed_change_set_writes_nothing_new(spark, scratch):
+    from tidings.plans.upserts import current_store, write_change_set
     from tidings.sinks import versions
 
     root = f"{scratch}/store"
-    merge = S.StoreMerge(root, None)
     batch = _records(spark, 0, 12)
-    merge(batch, 0)
-    first = versions.latest_version(spark, root)
-    merge(batch, 0)  # the same epoch again, as after a failure before the commit
-    assert versions.latest_version(spark, root) == first
-    assert len(os.listdir(f"{root}/v=0")) == 1
-    merge(_records(spark, 10, 6), 1)
-    merged = S.read_current_store(spark, root)
+    write_change_set(batch, root, 0)
+    write_change_set(batch, root, 0)  # the same batch again, as after a failure before the commit
+    assert len(os.listdir(f"{root}/changes/v=0")) == 1
+    write_change_set(_records(spark, 10, 6), root, 1)
+    merged = current_store(spark, root)
     assert merged.count() == merged.select("topic", "partition", "offset").distinct().count() == 11
+    assert sorted(versions.complete_versions(spark, f"{root}/changes")) == [0, 1]
 
 
 def test_stateless_ingest_without_dedupe(spark, scratch):

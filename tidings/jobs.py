@@ -17,6 +17,7 @@ from tidings.operators import records as R
 from tidings.operators import text as T
 from tidings.plans import clean as C
 from tidings.plans import store as S
+from tidings.plans import upserts as U
 from tidings.plans.parallel import spread
 from tidings.schema import (
     ENVELOPE_COLUMNS,
@@ -176,17 +177,21 @@ def dedupe_posts_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_posts_store(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the topic records into the post store as per-batch change sets,
+    then compact: the store is written back partitioned by topic."""
     run = new_run_folder(spark, "upsert-store")
     initial = src.table_path(root, "stored_posts")
-    query = stream.start_store_merge(
+    query = stream.start_store_upserts(
         src.stream_envelopes(spark, root, max_files_per_trigger=1),
         f"{run}/store",
         f"{run}/checkpoint",
-        initial_store=initial,
         trigger="available_now",
     )
     stream.run_to_end(query)
-    return stream.read_current_store(spark, f"{run}/store", initial)
+    base = U.compact_store(spark, f"{run}/store", initial)
+    if base is None:
+        return src.read_store(spark, root).select(*STORE_COLUMNS)
+    return _read_back(spark, base, STORE_SCHEMA, STORE_COLUMNS)
 
 
 # --- lexicons ---------------------------------------------------------------

@@ -1,10 +1,11 @@
-"""A store kept as immutable versions, one per merged micro-batch.
-
-Version ``v=N`` is the store after batch ``N``. Each attempt to write a version
-goes to its own folder and is complete once Spark's ``_SUCCESS`` marker is
-there; merges are deterministic, so every complete attempt of one version holds
-the same rows. A replayed batch therefore finds its version complete and
-writes nothing, and nothing is ever deleted or overwritten.
+"""Numbered, immutable folders written at most once.
+
+Folder ``v=N`` holds one complete write for number ``N`` (a micro-batch id, or
+the last batch a compacted store includes). Each attempt goes to its own
+subfolder and is complete once Spark's ``_SUCCESS`` marker is there; the
+writes are deterministic, so every complete attempt of one number holds the
+same rows. A replayed batch finds its number complete and writes nothing, and
+nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -39,11 +40,9 @@ def _complete_attempts(spark: SparkSession, root: str) -> dict[int, str]:
     return found
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """Path of the newest complete version (below ``before`` if given)."""
-    found = _complete_attempts(spark, root)
-    numbers = [n for n in found if before is None or n < before]
-    return found[max(numbers)] if numbers else None
+def complete_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Number -> path of one complete attempt, for every complete number."""
+    return _complete_attempts(spark, root)
 
 
 def version_complete(spark: SparkSession, root: str, number: int) -> bool:

@@ -12,15 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidings.operators import records as R
 from tidings.operators.text import Lexicons, lemmatize
 from tidings.plans.clean import DEFAULT_STEPS, clean
-from tidings.plans.store import merge_into_store
-from tidings.schema import ENVELOPE_COLUMNS, STORE_SCHEMA, SUBSCRIBED_TOPICS
-from tidings.sinks import versions
+from tidings.plans.upserts import write_change_set
+from tidings.schema import ENVELOPE_COLUMNS, SUBSCRIBED_TOPICS
 from tidings.sinks.documents import DocumentWriter
 from tidings.sinks.tables import stream_writer
 
@@ -141,39 +140,30 @@ def start_lemmatize(
     return stream_writer(lemmatize(store, column, lexicons=lexicons), checkpoint, None, trigger).start(output)
 
 
-class StoreMerge:
-    """``foreachBatch`` function merging each micro-batch into a versioned store."""
+class StoreUpserts:
+    """``foreachBatch`` function recording each micro-batch as a change set of
+    the post store (see ``tidings.plans.upserts``)."""
 
-    def __init__(self, store_root: str, initial_store: str | None, topics=SUBSCRIBED_TOPICS):
+    def __init__(self, store_root: str, topics=SUBSCRIBED_TOPICS):
         self.store_root = store_root
-        self.initial_store = initial_store
         self.topics = tuple(topics)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        if versions.version_complete(spark, self.store_root, epoch_id):
-            return
-        base_path = versions.latest_version(spark, self.store_root, before=epoch_id) or self.initial_store
-        base = (
-            spark.read.schema(STORE_SCHEMA).parquet(base_path)
-            if base_path
-            else spark.createDataFrame([], STORE_SCHEMA)
-        )
-        merged = merge_into_store(base, R.ingest_records(batch, self.topics))
-        merged.write.partitionBy("topic").parquet(versions.new_attempt(self.store_root, epoch_id))
-
-
-def start_store_merge(
+        write_change_set(batch, self.store_root, epoch_id, self.topics)
+
+
+def start_store_upserts(
     records: DataFrame,
     store_root: str,
     checkpoint: str,
-    initial_store: str | None = None,
     topics: Iterable[str] = SUBSCRIBED_TOPICS,
     trigger: str | None = None,
 ) -> StreamingQuery:
-    """Upsert each micro-batch of records into the post store kept at ``store_root``."""
+    """Upsert each micro-batch of records into the post store kept at ``store_root``.
+    Read it with ``tidings.plans.upserts.current_store``; compact it with
+    ``compact_store``."""
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        StoreMerge(store_root, initial_store, topics)
+        StoreUpserts(store_root, topics)
     )
     if trigger == "available_now":
         writer = writer.trigger(availableNow=True)
@@ -188,9 +178,3 @@ def run_to_end(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
-
-
-def read_current_store(spark: SparkSession, store_root: str, initial_store: str | None = None) -> DataFrame:
-    path = versions.latest_version(spark, store_root) or initial_store
-    return spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORE_SCHEMA.fieldNames())
-
