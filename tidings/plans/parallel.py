@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame
 def spread(df: DataFrame) -> DataFrame:
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # No RDD view of the plan (e.g. a remote session): leave it as it is.
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores)

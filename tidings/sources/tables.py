@@ -25,10 +25,18 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path).isDirectory()
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.getFileStatus(hadoop_path).isDirectory()
+    except Exception:
+        # Without a JVM handle, a name ending in ".parquet" is taken as one file
+        # unless the local file system says otherwise.
+        import os
+
+        local = path[len("file:"):] if path.startswith("file:") else path
+        return os.path.isdir(local) or not path.endswith(".parquet")
 
 
 def stream_table(
