@@ -81,3 +81,21 @@ def test_csv_extra_fields_quotes_and_spaces(spark):
     assert _rows(X.abbreviation_lexicons(lines)) == [
         ("C", "a", "b"), ("C", 'a"b', "c"), ("C", "k", "x,y"), ("C", "q,1", "v"), ("C", "sp", "  val ")
     ]
+
+
+def test_csv_files_are_read_as_numbered_lines(spark, scratch):
+    from tidings.sources.lexicons import read_csv_lines
+
+    # Made-up lexicon files for the test.
+    common = f"{scratch}/Common.csv"
+    with open(common, "w", newline="") as fh:
+        fh.write('btw,by the way\r\ntia,thanks\r\nasap,"as soon, as possible"\ntia,thank you\n')
+    financial = f"{scratch}/Financial.csv"
+    with open(financial, "w", newline="") as fh:
+        fh.write("CEO,chief executive officer\nbtw,basis trade window")
+    lines = read_csv_lines(spark, {"Common": common, "Financial": financial})
+    assert sorted((r.lexicon, r.line_no) for r in lines.collect()) == [
+        ("Common", 1), ("Common", 2), ("Common", 3), ("Common", 4), ("Financial", 1), ("Financial", 2)]
+    merged = {r.key: r.value for r in X.merged_abbreviations(lines).collect()}
+    assert merged == {"btw": "by the way", "tia": "thank you", "asap": "as soon, as possible",
+                      "CEO": "chief executive officer"}
