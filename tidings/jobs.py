@@ -10,7 +10,7 @@ return what was written, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidings.operators import lexicons as X
 from tidings.operators import records as R
@@ -31,7 +31,6 @@ from tidings.session import new_run_folder
 from tidings.sinks.tables import write_partitioned
 from tidings.sources import tables as src
 from tidings.streaming import jobs as stream
-from pyspark.sql.types import StringType, StructField, StructType
 
 
 def _lexicons(spark: SparkSession, root: str) -> T.Lexicons:
@@ -122,9 +121,10 @@ def quarantine_malformed_payloads(spark: SparkSession, root: str) -> DataFrame:
         trigger="available_now",
     )
     stream.run_to_end(query)
-    schema = StructType([f for f in POST_TABLE_SCHEMA.fields if f.name in ("topic", "partition", "offset", "timestamp")])
-    schema = StructType([*schema.fields, StructField("value", StringType())])
-    return _read_back(spark, f"{run}/quarantine", schema, ["topic", "partition", "offset", "value", "timestamp"])
+    columns = ["topic", "partition", "offset", "value", "timestamp"]
+    schema = StructType([f for f in ENVELOPE_SCHEMA.fields if f.name in columns and f.name != "value"]
+                        + [StructField("value", StringType())])
+    return _read_back(spark, f"{run}/quarantine", schema, columns)
 
 
 def topic_source(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidings.schema import IDENTITY, POST_FIELDS, STORE_COLUMNS
+from tidings.schema import IDENTITY, STORE_COLUMNS
 
 
 def _has_identity():
@@ -61,5 +61,3 @@ def merge_into_store(store: DataFrame, incoming: DataFrame) -> DataFrame:
     )
     return legacy.unionByName(untouched.select(*STORE_COLUMNS)).unionByName(updated)
 
-
-__all__ = ["dedupe_store", "merge_into_store", "new_doc_id", "POST_FIELDS"]
