@@ -30,12 +30,6 @@ def _apply(df: DataFrame, column: str, output: str | None, expr) -> DataFrame:
     return df.withColumn(output or column, expr(F.col(column)))
 
 
-def _bounded_rows(df: DataFrame, limit: int):
-    """Collect a lexicon only when it has at most ``limit`` rows, else None."""
-    rows = df.limit(limit + 1).collect()
-    return None if len(rows) > limit else rows
-
-
 @dataclass
 class Lexicons:
     """The lexicon tables the cleaning steps read, prepared on first use.
@@ -106,10 +100,50 @@ class Lexicons:
         return X.distinct_words(self.stop_words)
 
     # Literal forms, when the checked size allows; None means "use a join".
+    def _specs(self):
+        return {
+            "abbreviations": (self.abbreviations, "key", "value"),
+            "contractions": (self.contraction_table, "phrase", "expansion"),
+            "lemmas": (self.lemma_table, "form", "lemma"),
+            "emoticons": (self.emoticon_table, "face", "label"),
+            "emoji": (self.emoji_table, "symbol", "label"),
+            "stop_words": (self.stop_word_table, "word", None),
+        }
+
+    def prefetch(self, names) -> None:
+        """Collect several lexicons in one Spark job. Each branch stops one row
+        past ``max_literal_entries``, so the size check stays exact and the
+        transfer stays bounded."""
+        specs = self._specs()
+        wanted = [n for n in dict.fromkeys(names) if n in specs and n not in self._cache]
+        if not wanted:
+            return
+        frames = []
+        for name in wanted:
+            table, key, value = specs[name]
+            val = F.col(value) if value else F.lit(None)
+            frames.append(
+                table()
+                .select(F.lit(name).alias("_kind"), F.col(key).alias("_k"), val.cast("string").alias("_v"))
+                .limit(self.max_literal_entries + 1)
+            )
+        union = frames[0]
+        for frame in frames[1:]:
+            union = union.unionByName(frame)
+        grouped: dict[str, list] = {name: [] for name in wanted}
+        for row in union.collect():
+            grouped[row._kind].append((row._k, row._v))
+        for name, rows in grouped.items():
+            if len(rows) > self.max_literal_entries:
+                self._cache[name] = None
+            elif name == "stop_words":
+                self._cache[name] = sorted({k for k, _ in rows})
+            else:
+                self._cache[name] = dict(rows)
+
     def _mapping(self, name: str, table, key: str, value: str):
         if name not in self._cache:
-            rows = _bounded_rows(table().select(key, value), self.max_literal_entries)
-            self._cache[name] = None if rows is None else {r[0]: r[1] for r in rows}
+            self.prefetch([name])
         return self._cache[name]
 
     def abbreviation_map(self):
@@ -129,8 +163,7 @@ class Lexicons:
 
     def stop_word_list(self):
         if "stop_words" not in self._cache:
-            rows = _bounded_rows(self.stop_word_table(), self.max_literal_entries)
-            self._cache["stop_words"] = None if rows is None else sorted(r[0] for r in rows)
+            self.prefetch(["stop_words"])
         return self._cache["stop_words"]
 
     def _required_literal(self, name, table, key, value):

@@ -35,6 +35,16 @@ _PLAIN_STEPS = {
     "squeeze_spaces": T.squeeze_spaces,
 }
 STEPS = {**_PLAIN_STEPS, **_LEXICON_STEPS}
+# The lexicon each step reads, so a chain can fetch them together.
+_LEXICONS_OF = {
+    "strip_emoticons": "emoticons",
+    "emoji_to_words": "emoji",
+    "emoticons_to_words": "emoticons",
+    "expand_contractions": "contractions",
+    "expand_abbreviations": "abbreviations",
+    "drop_stop_words": "stop_words",
+    "lemmatize": "lemmas",
+}
 
 # Markup before links (a link inside a tag would swallow its ">"); case-exact
 # lexicons before lowercasing; punctuation after every step that needs "@",
@@ -86,6 +96,9 @@ def clean(
     (default: ``column``). Other columns and the row count are kept."""
     current = column
     target = output or column
+    steps = list(steps)
+    if lexicons is not None:
+        lexicons.prefetch(_LEXICONS_OF.get(s if isinstance(s, str) else s[0], "") for s in steps)
     for step in steps:
         name, options = (step, {}) if isinstance(step, str) else step
         if name not in STEPS:
