@@ -225,3 +225,62 @@ def test_stateless_ingest_without_dedupe(spark, scratch):
     S.run_to_end(query)
     assert not os.path.exists(f"{scratch}/ck/state")
     assert _table(spark, f"{scratch}/posts").count() == 20
+
+
+class _FlakyClient(FileDocumentClient):
+    """Fails once, after some documents of the first bulk write were stored."""
+
+    def upsert(self, collection, documents):
+        marker = f"{self.root}/failed.once"
+        if not os.path.exists(marker):
+            open(marker, "w").close()
+            super().upsert(collection, documents[:3])
+            raise ConnectionError("connection reset")
+        super().upsert(collection, documents)
+
+
+def test_document_sink_replay_after_partial_write(spark, scratch):
+    src = f"{scratch}/in"
+    os.makedirs(src)
+    _drop_file(spark, _records(spark, 0, 20), src, "a")
+    store = f"{scratch}/docs"
+    os.makedirs(store)
+
+    def factory(root=store):
+        return _FlakyClient(root)
+
+    with pytest.raises(Exception):
+        S.run_to_end(S.start_documents(_stream(spark, src), f"{scratch}/ck", client_factory=factory,
+                                       trigger="available_now"))
+    assert 0 < len(glob.glob(f"{store}/*/*.json")) < 14
+    S.run_to_end(S.start_documents(_stream(spark, src), f"{scratch}/ck", client_factory=factory,
+                                   trigger="available_now"))
+    assert len(glob.glob(f"{store}/*/*.json")) == 14
+
+
+def test_lemmatize_stream_restarts_without_repeats(spark, scratch):
+    from tidings.operators.text import lemmatize
+
+    lex = lexicons(spark)
+    import datetime as dt
+
+    def store_rows(start, n):
+        rows = [(f"d{i}", "Trend", 0, i, None, None, None, None, None, None, None, None, None, None, None,
+                 ["stocks were rising", "saw leaves", None, ""][i % 4], dt.datetime(2026, 1, 1)) for i in range(start, start + n)]
+        return spark.createDataFrame(rows, STORE_SCHEMA)
+
+    src = f"{scratch}/store"
+    os.makedirs(src)
+    _drop_file(spark, store_rows(0, 8), src, "a")
+
+    def stream():
+        return spark.readStream.schema(STORE_SCHEMA).option("pathGlobFilter", "*.parquet").parquet(src)
+
+    out, ck = f"{scratch}/lemmas", f"{scratch}/ck"
+    S.run_to_end(S.start_lemmatize(stream(), out, ck, lex, trigger="available_now"))
+    _drop_file(spark, store_rows(8, 4), src, "b")
+    S.run_to_end(S.start_lemmatize(stream(), out, ck, lex, trigger="available_now"))
+    S.run_to_end(S.start_lemmatize(stream(), out, ck, lex, trigger="available_now"))
+    got = sorted((r.doc_id, r.text) for r in spark.read.schema(STORE_SCHEMA).parquet(out).collect())
+    want = sorted((r.doc_id, r.text) for r in lemmatize(store_rows(0, 12), lexicons=lex).collect())
+    assert got == want
