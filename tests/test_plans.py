@@ -36,6 +36,8 @@ def test_join_path_matches_literal_path(spark, op):
               "", "  ", None, "a\tb  the"]
     small = op(texts(spark, values), "text", lexicons=lexicons(spark))
     large = op(texts(spark, values), "text", lexicons=lexicons(spark, max_literal_entries=0))
+    by_bytes = op(texts(spark, values), "text", lexicons=lexicons(spark, max_literal_bytes=10))
+    assert sorted(map(tuple, by_bytes.collect())) == sorted(map(tuple, small.collect()))
     assert "Exchange" in _plan(large) or "BroadcastHashJoin" in _plan(large)
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
 
@@ -45,7 +47,7 @@ def test_join_path_with_shuffle_and_repeated_texts(spark):
 
     lex = spark.createDataFrame([("a", "x"), ("b", "y")], "key string, value string")
     df = texts(spark, ["a b c a", None, "", "a b c a", " \t "]).repartition(3)
-    out = replace_tokens_by_join(df, "text", "out", lex, broadcast_rows=0)
+    out = replace_tokens_by_join(df, "text", "out", lex, broadcast_bytes=0)
     assert "Exchange" in _plan(out)
     assert sorted((r.doc_id, r.out) for r in out.collect()) == [
         ("0", "x y c x"), ("1", None), ("2", ""), ("3", "x y c x"), ("4", "")]

@@ -7,8 +7,8 @@ itself needs no generated row ids, so a recomputed task after a lost executor
 produces exactly the same rows, and repeated texts (a bot posting the same
 message) are processed once.
 
-A lexicon whose row count is under a checked bound is broadcast; above it the
-join shuffles and adaptive execution splits hot keys: a few tokens such as
+A lexicon whose measured size (UTF-8 bytes of keys and values) is under a
+checked bound is broadcast; above it the join shuffles and adaptive execution splits hot keys: a few tokens such as
 "the" are a large share of all tokens, and a repeated text can be a large share
 of all rows. The distinct step aggregates map-side first, and a regroup holds
 one text's tokens, so no task gathers an unbounded group.
@@ -21,16 +21,23 @@ from pyspark.sql import functions as F
 
 from tidings.functions.text import join_tokens, tokens
 
-# Lexicons up to this many rows are broadcast to every task.
-BROADCAST_ROWS = 2_000_000
+# Lexicons up to this many bytes (keys plus values, UTF-8) are broadcast.
+BROADCAST_BYTES = 256 * 1024 * 1024
+
+
+def _fits_broadcast(lexicon: DataFrame, limit: int) -> bool:
+    size = F.coalesce(F.octet_length("_key"), F.lit(0))
+    if "_rep" in lexicon.columns:
+        size = size + F.coalesce(F.octet_length("_rep"), F.lit(0))
+    total = lexicon.agg(F.sum(size).alias("b")).collect()[0]["b"] or 0
+    return total <= limit
 
 
 def _token_join(df: DataFrame, column: str, output: str, lexicon: DataFrame, drop: bool,
-                broadcast_rows: int) -> DataFrame:
+                broadcast_bytes: int) -> DataFrame:
     distinct_texts = df.select(F.col(column).alias("_src")).where(F.col("_src").isNotNull()).distinct()
     exploded = distinct_texts.select("_src", F.posexplode(tokens(F.col("_src"))).alias("_pos", "_tok"))
-    small = lexicon.limit(broadcast_rows + 1).count() <= broadcast_rows
-    lex = F.broadcast(lexicon) if small else lexicon
+    lex = F.broadcast(lexicon) if _fits_broadcast(lexicon, broadcast_bytes) else lexicon
     joined = exploded.join(lex, exploded["_tok"] == lex["_key"], "left")
     if drop:
         joined = joined.where(F.col("_key").isNull()).select("_src", "_pos", F.col("_tok").alias("_out"))
@@ -51,12 +58,12 @@ def replace_tokens_by_join(
     lexicon: DataFrame,
     key: str = "key",
     value: str = "value",
-    broadcast_rows: int = BROADCAST_ROWS,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Replace each token equal to a lexicon key by its value (one pass).
     ``lexicon`` must have one row per key."""
     lex = lexicon.select(F.col(key).alias("_key"), F.col(value).alias("_rep"))
-    return _token_join(df, column, output, lex, False, broadcast_rows)
+    return _token_join(df, column, output, lex, False, broadcast_bytes)
 
 
 def drop_tokens_by_join(
@@ -65,8 +72,8 @@ def drop_tokens_by_join(
     output: str,
     words: DataFrame,
     word: str = "word",
-    broadcast_rows: int = BROADCAST_ROWS,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Drop tokens found in ``words``, keeping the order and repeats of the rest."""
     lex = words.select(F.col(word).alias("_key")).distinct()
-    return _token_join(df, column, output, lex, True, broadcast_rows)
+    return _token_join(df, column, output, lex, True, broadcast_bytes)

@@ -21,9 +21,10 @@ from tidings.functions import text as T
 from tidings.operators import lexicons as X
 from tidings.operators.lookup_join import drop_tokens_by_join, replace_tokens_by_join
 
-# Lexicons up to this many entries become literals in the plan (a few MB at
-# most, shipped once per stage); larger ones are joined instead.
+# Lexicons within both bounds become literals in the plan (shipped once per
+# stage); larger ones are joined instead. Bytes are UTF-8 key plus value.
 MAX_LITERAL_ENTRIES = 200_000
+MAX_LITERAL_BYTES = 32 * 1024 * 1024
 
 
 def _apply(df: DataFrame, column: str, output: str | None, expr) -> DataFrame:
@@ -48,6 +49,7 @@ class Lexicons:
     stop_words: DataFrame | None = None
     lemma_forms: DataFrame | None = None
     max_literal_entries: int = MAX_LITERAL_ENTRIES
+    max_literal_bytes: int = MAX_LITERAL_BYTES
     _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -111,35 +113,47 @@ class Lexicons:
         }
 
     def prefetch(self, names) -> None:
-        """Collect several lexicons in one Spark job. Each branch stops one row
-        past ``max_literal_entries``, so the size check stays exact and the
-        transfer stays bounded."""
+        """Collect several lexicons with two small Spark jobs: one measures each
+        lexicon (rows and UTF-8 bytes), the other collects those within
+        ``max_literal_entries`` and ``max_literal_bytes``. Larger lexicons are
+        marked for the join path and never reach the driver."""
         specs = self._specs()
         wanted = [n for n in dict.fromkeys(names) if n in specs and n not in self._cache]
         if not wanted:
             return
-        frames = []
+        frames = {}
         for name in wanted:
             table, key, value = specs[name]
             val = F.col(value) if value else F.lit(None)
-            frames.append(
-                table()
-                .select(F.lit(name).alias("_kind"), F.col(key).alias("_k"), val.cast("string").alias("_v"))
-                .limit(self.max_literal_entries + 1)
+            frames[name] = table().select(
+                F.lit(name).alias("_kind"), F.col(key).alias("_k"), val.cast("string").alias("_v")
             )
-        union = frames[0]
-        for frame in frames[1:]:
-            union = union.unionByName(frame)
-        grouped: dict[str, list] = {name: [] for name in wanted}
-        for row in union.collect():
-            grouped[row._kind].append((row._k, row._v))
-        for name, rows in grouped.items():
-            if len(rows) > self.max_literal_entries:
+        size = F.coalesce(F.octet_length("_k"), F.lit(0)) + F.coalesce(F.octet_length("_v"), F.lit(0))
+        measured = {
+            r["_kind"]: (r["rows"], r["bytes"] or 0)
+            for r in _union(list(frames.values()))
+            .groupBy("_kind")
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum(size).alias("bytes"))
+            .collect()
+        }
+        # A lexicon with no rows does not appear in the measurement and fits.
+        fits = [
+            n for n in wanted
+            if n not in measured
+            or (measured[n][0] <= self.max_literal_entries and measured[n][1] <= self.max_literal_bytes)
+        ]
+        grouped: dict[str, list] = {name: [] for name in fits}
+        present = [n for n in fits if n in measured]
+        if present:
+            for row in _union([frames[n] for n in present]).collect():
+                grouped[row["_kind"]].append((row["_k"], row["_v"]))
+        for name in wanted:
+            if name not in grouped:
                 self._cache[name] = None
             elif name == "stop_words":
-                self._cache[name] = sorted({k for k, _ in rows})
+                self._cache[name] = sorted({k for k, _ in grouped[name]})
             else:
-                self._cache[name] = dict(rows)
+                self._cache[name] = dict(grouped[name])
 
     def _mapping(self, name: str, table, key: str, value: str):
         if name not in self._cache:
@@ -176,6 +190,13 @@ class Lexicons:
         return mapping
 
 
+def _union(frames):
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 # --- pattern operators -------------------------------------------------------
 
 
