@@ -46,7 +46,15 @@ def complete_versions(spark: SparkSession, root: str) -> dict[int, str]:
 
 
 def version_complete(spark: SparkSession, root: str, number: int) -> bool:
-    return number in _complete_attempts(spark, root)
+    """Whether number ``number`` has a complete attempt (looks at that folder only)."""
+    fs, folder = _fs(spark, f"{root.rstrip('/')}/v={number}")
+    if not fs.exists(folder):
+        return False
+    jvm = spark.sparkContext._jvm
+    for attempt in fs.listStatus(folder):
+        if attempt.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")):
+            return True
+    return False
 
 
 def new_attempt(root: str, number: int) -> str:
