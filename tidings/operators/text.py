@@ -4,8 +4,9 @@ Every operator has the form ``op(df, column="text", output=None, ...)`` and
 returns ``df`` with ``output`` (default: ``column`` itself) rewritten. Row count
 and all other columns are kept; null text stays null. The lexicon operators
 take a :class:`Lexicons` bundle. A lexicon is folded into the plan as a literal
-only after its row count is checked against ``max_literal_entries``; beyond
-that the token operators switch to a broadcast or shuffle join.
+only after a Spark job has measured it against ``max_literal_entries`` and
+``max_literal_bytes``; beyond that the token operators switch to a broadcast
+or shuffle join (streams need the literal form).
 """
 
 from __future__ import annotations
