@@ -32,3 +32,11 @@ def test_rebalanced_partitioned_write(spark, scratch):
     assert back.count() == 5000
     files = [f for f in os.listdir(f"{out}/topic=A") if f.endswith(".parquet")]
     assert 1 <= len(files) < 16
+
+
+def test_sized_conf():
+    from tidings.session import sized_conf
+
+    conf = sized_conf(100 * 1024**4, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert sized_conf(10, 8)["spark.sql.shuffle.partitions"] == "16"

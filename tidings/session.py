@@ -28,6 +28,22 @@ RECOMMENDED_CONF = {
 }
 
 
+def sized_conf(input_bytes: int, cores: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict:
+    """Shuffle and scan sizes for an input of ``input_bytes`` on ``cores`` cores.
+
+    Scans read splits of ``target_partition_bytes``; shuffles start with enough
+    partitions for that size (at least two per core) and adaptive execution
+    coalesces them after measuring. A stateful stream keeps the partition count
+    of its first run, so size it for the state it will hold, not one batch.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(master: str = "local[*]", app: str = "tidings", conf: dict | None = None) -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():

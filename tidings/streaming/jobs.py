@@ -52,6 +52,7 @@ def start_ingest(
 
 
 def start_clean_ingest(records, output, checkpoint, lexicons, trigger=None, steps=DEFAULT_STEPS):
+    """``start_ingest`` with the default cleaning chain before the sink."""
     return start_ingest(records, output, checkpoint, steps=steps, lexicons=lexicons, trigger=trigger)
 
 
