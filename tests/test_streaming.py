@@ -284,3 +284,15 @@ def test_lemmatize_stream_restarts_without_repeats(spark, scratch):
     got = sorted((r.doc_id, r.text) for r in spark.read.schema(STORE_SCHEMA).parquet(out).collect())
     want = sorted((r.doc_id, r.text) for r in lemmatize(store_rows(0, 12), lexicons=lex).collect())
     assert got == want
+
+
+def test_files_per_topic_bounds_files_per_batch(spark, scratch):
+    src = f"{scratch}/in"
+    os.makedirs(src)
+    _drop_file(spark, _records(spark, 0, 60), src, "a")
+    out = f"{scratch}/posts"
+    S.run_to_end(S.start_ingest(_stream(spark, src), out, f"{scratch}/ck", trigger="available_now",
+                                files_per_topic=2))
+    for topic in ("topic=Trend", "topic=Tweet.AAPL"):
+        assert 1 <= len([f for f in os.listdir(f"{out}/{topic}") if f.endswith(".parquet")]) <= 2
+    assert _sorted(_table(spark, out)) == _sorted(R.ingest_records(_records(spark, 0, 60)))

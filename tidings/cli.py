@@ -48,6 +48,7 @@ def main(argv=None) -> None:
     parser.add_argument("--starting-offsets", default="earliest")
     parser.add_argument("--max-offsets-per-trigger", type=int)
     parser.add_argument("--max-files-per-trigger", type=int)
+    parser.add_argument("--files-per-topic", type=int, help="files each micro-batch writes per topic")
     args = parser.parse_args(argv)
 
     spark = build_session_from_environment()
@@ -59,6 +60,7 @@ def main(argv=None) -> None:
             raw_payload=args.raw_payload, trigger=args.trigger,
             # Kafka offsets are delivered once per checkpoint; exports may repeat records.
             dedupe=not args.kafka,
+            files_per_topic=args.files_per_topic,
         )
     ]
     if args.quarantine:

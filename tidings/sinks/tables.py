@@ -9,9 +9,21 @@ fresh folder and never replace an existing one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 
+def files_per_topic(df: DataFrame, files: int, topics: int, salt_columns=("partition", "offset")) -> DataFrame:
+    """Regroup rows so each micro-batch writes about ``files`` files per topic.
+
+    Rows are hash-partitioned on (topic, salt) with ``files`` salt values per
+    topic, so a topic holding most of a batch is still written by ``files``
+    tasks rather than one. Costs one exchange of the batch (not of any state).
+    """
+    salt = F.pmod(F.xxhash64(*salt_columns), F.lit(files))
+    return df.repartition(files * topics, "topic", salt)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,

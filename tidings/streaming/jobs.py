@@ -21,6 +21,7 @@ from tidings.plans.clean import DEFAULT_STEPS, clean
 from tidings.plans.upserts import write_change_set
 from tidings.schema import ENVELOPE_COLUMNS, SUBSCRIBED_TOPICS
 from tidings.sinks.documents import DocumentWriter
+from tidings.sinks.tables import files_per_topic as regroup_files
 from tidings.sinks.tables import stream_writer
 
 
@@ -34,6 +35,7 @@ def start_ingest(
     raw_payload: bool = False,
     trigger: str | None = None,
     dedupe: bool = True,
+    files_per_topic: int | None = None,
 ) -> StreamingQuery:
     """Parse the subscribed topics' records into a post table partitioned by topic.
 
@@ -44,10 +46,16 @@ def start_ingest(
     delivered twice (replayed exports) are stored once. A Kafka source under one
     checkpoint delivers each offset once and the file sink ignores a replayed
     batch, so ``dedupe=False`` is safe there and keeps the query stateless.
+
+    ``files_per_topic`` bounds the files each micro-batch writes per topic
+    (otherwise every task writes one file per topic it holds).
     """
+    topics = tuple(topics)
     posts = R.ingest_records(records, topics, raw_payload, dedupe)
     if steps:
         posts = clean(posts, lexicons, steps)
+    if files_per_topic:
+        posts = regroup_files(posts, files_per_topic, len(topics))
     return stream_writer(posts, checkpoint, "topic", trigger).start(output)
 
 
