@@ -129,7 +129,10 @@ def test_emoji_to_words_matches_brute_force(spark, sf, lex):
     assert changed > 0
 
 
-def test_clean_corpus_laws(spark, sf, lex):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clean_corpus_laws(spark, tables, folder):
+    sf = f"{tables}/{folder}"
+    lex = T.Lexicons.from_tables(spark, sf)
     stop = {r.word for r in spark.read.parquet(f"{sf}/stop_words.parquet").collect()}
     store = read_store(spark, sf)
     cleaned = clean(store, lex, DEFAULT_STEPS)
@@ -144,7 +147,9 @@ def test_clean_corpus_laws(spark, sf, lex):
         assert not set(r.text.split(" ")) & stop
 
 
-def test_store_jobs_over_tables(spark, sf):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_store_jobs_over_tables(spark, tables, folder):
+    sf = f"{tables}/{folder}"
     store = read_store(spark, sf)
     once = dedupe_store(store)
     keyed = once.where("partition IS NOT NULL AND offset IS NOT NULL")
