@@ -185,3 +185,14 @@ def test_properties_idempotent_and_null_preserving(spark, lex, values):
         assert all((by_id[str(i)] is None) == (v is None) for i, v in enumerate(values))
         repartitioned = op(df.repartition(3), "text", **kwargs)
         assert sorted(map(tuple, repartitioned.collect()), key=repr) == a
+
+
+def test_batch_backfill_equals_streaming_result(spark, sf, scratch):
+    from tidings.jobs import ingest_topics_backfill
+    from tidings.plans.backfill import backfill
+    from tidings.schema import POST_TABLE_COLUMNS, POST_TABLE_SCHEMA
+
+    out = backfill(read_envelopes(spark, sf), f"{scratch}/posts")
+    batch = spark.read.schema(POST_TABLE_SCHEMA).parquet(out).select(*POST_TABLE_COLUMNS)
+    streamed = ingest_topics_backfill(spark, sf)
+    assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, streamed.collect()))
