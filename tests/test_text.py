@@ -58,8 +58,8 @@ def test_strip_emoji(spark):
     assert out == ["up now", "株価  ", "1️⃣ ©", "a b"]
 
 
-def test_strip_emoji_original_ranges(spark):
-    out = run_text(T.strip_emoji, spark, ["株価 🤣", "up🚀now"], original_ranges=True)
+def test_strip_emoji_legacy_ranges(spark):
+    out = run_text(T.strip_emoji, spark, ["株価 🤣", "up🚀now"], legacy_ranges=True)
     assert out == ["  🤣", "up now"]
 
 

@@ -44,9 +44,9 @@ PICTOGRAPH_CLASS = (
 PICTOGRAPH = f"[{PICTOGRAPH_CLASS}]"
 EMOJI_RUN = f"{PICTOGRAPH}[{PICTOGRAPH_CLASS}\\x{{FE0F}}\\x{{200D}}]*"
 
-# The six code-point ranges of the original emoji class. The last range spans
+# An older six-range emoji class, kept for compatibility. The last range spans
 # U+24C2-U+1F251 and therefore also covers CJK and Hangul text.
-ORIGINAL_EMOJI_RANGES = (
+LEGACY_EMOJI_RANGES = (
     r"[\x{1F600}-\x{1F64F}\x{1F300}-\x{1F5FF}\x{1F680}-\x{1F6FF}"
     r"\x{1F1E0}-\x{1F1FF}\x{2702}-\x{27B0}\x{24C2}-\x{1F251}]+"
 )

@@ -53,9 +53,9 @@ def strip_emoji(c) -> Column:
     return F.regexp_replace(_col(c), P.EMOJI_RUN, " ")
 
 
-def strip_emoji_original_ranges(c) -> Column:
-    """The original six-range emoji class, which also removes CJK text."""
-    return F.regexp_replace(_col(c), P.ORIGINAL_EMOJI_RANGES, " ")
+def strip_emoji_legacy_ranges(c) -> Column:
+    """The older six-range emoji class, which also removes CJK text."""
+    return F.regexp_replace(_col(c), P.LEGACY_EMOJI_RANGES, " ")
 
 
 def strip_pattern(c, pattern: str) -> Column:

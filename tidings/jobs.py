@@ -242,7 +242,7 @@ strip_mentions = _text_job(T.strip_mentions)
 strip_hashtags = _text_job(T.strip_hashtags)
 squeeze_spaces = _text_job(T.squeeze_spaces)
 strip_emoji = _text_job(T.strip_emoji)
-strip_emoji_reference_ranges = _text_job(T.strip_emoji, original_ranges=True)
+strip_emoji_reference_ranges = _text_job(T.strip_emoji, legacy_ranges=True)
 strip_emoticons = _text_job(T.strip_emoticons, needs_lexicons=True)
 emoji_to_words = _text_job(T.emoji_to_words, needs_lexicons=True)
 emoticons_to_words = _text_job(T.emoticons_to_words, needs_lexicons=True)

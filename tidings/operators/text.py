@@ -229,10 +229,10 @@ def squeeze_spaces(df, column="text", output=None):
     return _apply(df, column, output, T.squeeze_spaces)
 
 
-def strip_emoji(df, column="text", output=None, original_ranges=False):
-    """Replace pictograph runs by one space. ``original_ranges`` uses the older
+def strip_emoji(df, column="text", output=None, legacy_ranges=False):
+    """Replace pictograph runs by one space. ``legacy_ranges`` uses the older
     six-range class, which also deletes CJK and Hangul text."""
-    fn = T.strip_emoji_original_ranges if original_ranges else T.strip_emoji
+    fn = T.strip_emoji_legacy_ranges if legacy_ranges else T.strip_emoji
     return _apply(df, column, output, fn)
 
 

@@ -26,7 +26,7 @@ def statements() -> dict[str, str]:
         "squeeze_spaces": "squeeze_spaces",
         "strip_punctuation": "strip_punctuation",
         "strip_emoji": "strip_emoji",
-        "strip_emoji_reference_ranges": "strip_emoji_original_ranges",
+        "strip_emoji_reference_ranges": "strip_emoji_legacy_ranges",
         "lowercase": "lowercase",
         "tokenize_posts": "tokenize_posts",
         "token_positions": "token_positions",
