@@ -1,14 +1,14 @@
 """Command-line entry point for the long-running ingest.
 
-    python -m tidings.cli --kafka broker:9092 --output /lake/posts \
-        --checkpoint /lake/_checkpoints/posts [--clean /lake/lexicons] \
+    python -m tidings.cli --kafka broker:9092 --output /lake/posts
+        --checkpoint /lake/_checkpoints/posts [--clean /lake/lexicons]
         [--quarantine /lake/quarantine] [--trigger "1 minute"]
 
     python -m tidings.cli --files /exports/records --output ... --checkpoint ...
 
 One query reads all subscribed topics and appends to the post table
 partitioned by topic; it runs until stopped or failed and resumes from its
-checkpoint when started again. With ``--quarantine`` a second query, with its
+checkpoint when started again. With --quarantine a second query, with its
 own checkpoint, keeps unreadable records in their own table; every record
 still reaches the post table.
 """
