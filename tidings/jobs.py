@@ -252,6 +252,14 @@ drop_stop_words = _text_job(T.drop_stop_words, needs_lexicons=True)
 lemmatize = _text_job(T.lemmatize, needs_lexicons=True)
 
 
+def correct_spelling(spark: SparkSession, root: str) -> DataFrame:
+    """Correct rare words to frequent words one edit away, learned from the
+    whole post store."""
+    from tidings.operators.spelling import correct_spelling as correct
+
+    return correct(_posts_text(spark, root), "text")
+
+
 def tokenize_posts(spark: SparkSession, root: str) -> DataFrame:
     return T.tokenize(_posts_text(spark, root), "text", "tokens").select("doc_id", "tokens")
 

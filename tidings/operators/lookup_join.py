@@ -77,3 +77,36 @@ def drop_tokens_by_join(
     """Drop tokens found in ``words``, keeping the order and repeats of the rest."""
     lex = words.select(F.col(word).alias("_key")).distinct()
     return _token_join(df, column, output, lex, True, broadcast_bytes)
+
+
+def replace_spans_by_join(
+    df: DataFrame,
+    column: str,
+    output: str,
+    pattern: str,
+    lexicon: DataFrame,
+    key: str = "key",
+    value: str = "value",
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Replace each match of ``pattern`` that is a lexicon key by its value,
+    leaving the text between matches unchanged (one pass, per distinct text)."""
+    lex = lexicon.select(F.col(key).alias("_key"), F.col(value).alias("_rep"))
+    distinct_texts = df.select(F.col(column).alias("_src")).where(F.col("_src").isNotNull()).distinct()
+    found = distinct_texts.select(
+        "_src", F.posexplode(F.regexp_extract_all(F.col("_src"), F.lit(pattern), 0)).alias("_pos", "_tok")
+    )
+    lex = F.broadcast(lex) if _fits_broadcast(lex, broadcast_bytes) else lex
+    joined = found.join(lex, found["_tok"] == lex["_key"], "left").select(
+        "_src", "_pos", F.coalesce(F.col("_rep"), F.col("_tok")).alias("_out")
+    )
+    regrouped = joined.groupBy("_src").agg(F.sort_array(F.collect_list(F.struct("_pos", "_out"))).alias("_parts"))
+    between = F.split(F.col("_src"), pattern, -1)
+    matches = F.transform("_parts", lambda p: p["_out"])
+    rebuilt = F.array_join(
+        F.zip_with(between, matches, lambda piece, m: F.concat(piece, F.coalesce(m, F.lit("")))), ""
+    )
+    rewritten = regrouped.select("_src", rebuilt.alias("_text"))
+    out = df.join(rewritten, df[column] == rewritten["_src"], "left")
+    # Texts without any match have no regrouped row and stay as they were.
+    return out.withColumn(output, F.coalesce(F.col("_text"), F.col(column))).drop("_src", "_text")
