@@ -1 +1 @@
-"""Replay-safe sinks: partitioned tables, versioned stores and document stores."""
+"""Replay-safe sinks: partitioned tables, write-once numbered folders and document stores."""
