@@ -46,8 +46,8 @@ def subscribed(records: DataFrame, topics: Iterable[str] = SUBSCRIBED_TOPICS) ->
 
 def dedupe_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset). Copies of an identity are equal
-    rows, so any copy may be kept. On a stream the seen identities are kept in
-    the state store, which makes replays idempotent."""
+    rows, so any copy may be kept. On a stream the seen identities (not whole
+    rows) are kept in the state store, which makes replays idempotent."""
     return records.dropDuplicates(list(IDENTITY))
 
 
@@ -102,7 +102,8 @@ def ingest_records(
     ``dedupe=False`` skips the identity deduplication, for sources that never
     deliver an identity twice (a Kafka source under one checkpoint).
     """
-    rows = subscribed(records, topics).select(*ENVELOPE_COLUMNS)
+    # Only the columns the post table needs reach the deduplication exchange.
+    rows = subscribed(records, topics).select("topic", "partition", "offset", "value", "timestamp")
     if dedupe:
         rows = dedupe_records(rows)
     if not raw_payload:
@@ -116,7 +117,7 @@ def ingest_records(
 def quarantine(records: DataFrame, topics: Iterable[str] = SUBSCRIBED_TOPICS) -> DataFrame:
     """Records of the subscribed topics whose payload is not a readable post,
     one per identity, with the decoded payload kept for inspection."""
-    rows = dedupe_records(subscribed(records, topics).select(*ENVELOPE_COLUMNS))
+    rows = dedupe_records(subscribed(records, topics).select("topic", "partition", "offset", "value", "timestamp"))
     text = payload_text(F.col("value"))
     parsed = rows.withColumn("value", text).withColumn("post", parse_post(F.col("value"), True))
     return parsed.where(unreadable(F.col("post"), F.col("value"))).select(
