@@ -90,13 +90,21 @@ def correct_spelling(
 ) -> DataFrame:
     """Apply ``fixes`` (word, fix) to every letters-only token of ``column``.
 
-    Without ``fixes`` they are learned from ``column`` itself. A correction
-    table within the measured bounds is folded into the plan as a literal;
-    a larger one is joined per distinct text. Null text stays null.
+    Without ``fixes`` they are learned from ``column`` itself and written once
+    to a table under the session's checkpoint folder, so the corpus is scanned
+    for them once however they are used. A correction table within the
+    measured bounds is folded into the plan as a literal; a larger one is
+    joined per distinct text. Null text stays null.
     """
     output = output or column
     if fixes is None:
-        fixes = corrections(word_counts(df, column))
+        if df.isStreaming:
+            raise ValueError("corrections are learned from a table; pass fixes to correct a stream")
+        from tidings.session import new_run_folder
+
+        path = new_run_folder(df.sparkSession, "spelling")
+        corrections(word_counts(df, column)).write.parquet(path)
+        fixes = df.sparkSession.read.parquet(path)
     size = F.octet_length("word") + F.octet_length("fix")
     measured = fixes.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).collect()[0]
     if measured["n"] <= max_literal_entries and (measured["b"] or 0) <= max_literal_bytes:
