@@ -8,6 +8,7 @@ from tidings.operators import records as R
 from tidings.plans.store import dedupe_store, merge_into_store
 from tidings.schema import ENVELOPE_SCHEMA, POST_FIELDS, STORE_SCHEMA
 
+# A made-up post for the tests; the account names and text are invented.
 BASE = {
     "created_at": "2024-01-01 09:30:00", "user_name": "User 8", "user_screen_name": "u8",
     "user_favourites_count": 24, "user_followers_count": 800, "user_friends_count": 56,
@@ -34,6 +35,7 @@ def test_decode_replaces_invalid_bytes(spark):
 
 
 def test_permissive_parse_cases(spark):
+    # Made-up payloads, several deliberately malformed, one per parsing case.
     cases = [
         json.dumps({**BASE, "extra": {"x": 1}}),  # extra keys ignored
         json.dumps({"text": "only text"}),  # missing fields

@@ -17,6 +17,7 @@ from tidings.streaming import jobs as S
 
 
 def _records(spark, start, n, topics=("Trend", "Tweet.AAPL", "tweet.aapl")):
+    """Made-up topic records for the tests; every 13th payload is deliberately malformed."""
     import datetime as dt
 
     rows = []
