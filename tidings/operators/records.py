@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidings.schema import (
-    ENVELOPE_COLUMNS,
     IDENTITY,
     POST_FIELDS,
     POST_SCHEMA,
