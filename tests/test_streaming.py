@@ -177,6 +177,9 @@ def test_store_upserts_per_batch(spark, scratch):
     want = sorted(map(tuple, final.collect()))
     base = compact_store(spark, root, initial)
     assert sorted(d for d in os.listdir(base) if d.startswith("topic=")) == ["topic=Trend", "topic=Tweet.AAPL"]
+    from tidings.plans.upserts import compacted_change_sets
+
+    assert [p.rsplit("/", 1)[1] for p in compacted_change_sets(spark, root)] == ["v=0", "v=1"]
     assert sorted(map(tuple, current_store(spark, root, initial).collect())) == want
     # A restart with nothing new records nothing; a new file is applied over the base.
     S.run_to_end(S.start_store_upserts(_stream(spark, src), root, f"{scratch}/ck", trigger="available_now"))

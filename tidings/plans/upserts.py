@@ -78,3 +78,17 @@ def compact_store(spark: SparkSession, root: str, initial_store: str | None = No
     path = versions.new_attempt(_bases_root(root), upto)
     current_store(spark, root, initial_store).write.partitionBy("topic").parquet(path)
     return path
+
+
+def compacted_change_sets(spark: SparkSession, root: str) -> list[str]:
+    """Change-set folders already included in the latest compacted base.
+
+    Reads no longer need them, so an operator may archive or remove them; the
+    library itself never deletes anything.
+    """
+    bases = versions.complete_versions(spark, _bases_root(root))
+    if not bases:
+        return []
+    upto = max(bases)
+    changes = versions.complete_versions(spark, _changes_root(root))
+    return [path.rsplit("/", 1)[0] for number, path in sorted(changes.items()) if number <= upto]
