@@ -300,3 +300,20 @@ def test_files_per_topic_bounds_files_per_batch(spark, scratch):
     for topic in ("topic=Trend", "topic=Tweet.AAPL"):
         assert 1 <= len([f for f in os.listdir(f"{out}/{topic}") if f.endswith(".parquet")]) <= 2
     assert _sorted(_table(spark, out)) == _sorted(R.ingest_records(_records(spark, 0, 60)))
+
+
+def test_byte_bounded_batches_equal_batch(spark, scratch):
+    from tidings.sources.tables import stream_table
+
+    root = f"{scratch}/tables"
+    os.makedirs(f"{root}/envelopes.parquet")
+    parts = [_records(spark, k * 10, 15) for k in range(3)]
+    for k, part in enumerate(parts):
+        _drop_file(spark, part, f"{root}/envelopes.parquet", f"p{k}")
+    one_file = os.path.getsize(glob.glob(f"{root}/envelopes.parquet/p0.parquet")[0])
+    records = stream_table(spark, root, "envelopes", ENVELOPE_SCHEMA, max_bytes_per_trigger=one_file)
+    query = S.start_ingest(records, f"{scratch}/posts", f"{scratch}/ck", trigger="available_now")
+    S.run_to_end(query)
+    assert len(query.recentProgress) >= 2
+    want = R.ingest_records(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+    assert _sorted(_table(spark, f"{scratch}/posts")) == _sorted(want)

@@ -30,6 +30,8 @@ def _records(spark, args):
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if args.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(args.max_files_per_trigger))
+    if args.max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(args.max_bytes_per_trigger))
     return reader.parquet(args.files)
 
 
@@ -48,6 +50,7 @@ def main(argv=None) -> None:
     parser.add_argument("--starting-offsets", default="earliest")
     parser.add_argument("--max-offsets-per-trigger", type=int)
     parser.add_argument("--max-files-per-trigger", type=int)
+    parser.add_argument("--max-bytes-per-trigger", type=int, help="input bytes per micro-batch (file source)")
     parser.add_argument("--files-per-topic", type=int, help="files each micro-batch writes per topic")
     args = parser.parse_args(argv)
 

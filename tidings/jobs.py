@@ -33,6 +33,12 @@ from tidings.sources import tables as src
 from tidings.streaming import jobs as stream
 
 
+# Input bytes per micro-batch when a job replays a table as a stream: large
+# enough that a 100 TB history takes about 1,600 batches, small enough that
+# one batch's exchange and state commit stay routine.
+BATCH_BYTES = 64 * 1024**3
+
+
 def _lexicons(spark: SparkSession, root: str) -> T.Lexicons:
     return T.Lexicons.from_tables(spark, root)
 
@@ -77,7 +83,7 @@ def _ingest(spark: SparkSession, root: str, job: str, raw_payload=False, steps=N
     run = new_run_folder(spark, job)
     lexicons = _lexicons(spark, root) if steps else None
     query = stream.start_ingest(
-        src.stream_envelopes(spark, root, max_files_per_trigger=1),
+        src.stream_envelopes(spark, root, max_bytes_per_trigger=BATCH_BYTES),
         f"{run}/posts",
         f"{run}/checkpoint",
         steps=steps,
@@ -115,7 +121,7 @@ def clean_stream(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_malformed_payloads(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_folder(spark, "quarantine")
     query = stream.start_quarantine(
-        src.stream_envelopes(spark, root, max_files_per_trigger=1),
+        src.stream_envelopes(spark, root, max_bytes_per_trigger=BATCH_BYTES),
         f"{run}/quarantine",
         f"{run}/checkpoint",
         trigger="available_now",
@@ -130,7 +136,7 @@ def quarantine_malformed_payloads(spark: SparkSession, root: str) -> DataFrame:
 def topic_source(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_folder(spark, "topic-source")
     query = stream.start_capture(
-        src.stream_envelopes(spark, root, max_files_per_trigger=1),
+        src.stream_envelopes(spark, root, max_bytes_per_trigger=BATCH_BYTES),
         f"{run}/records",
         f"{run}/checkpoint",
         trigger="available_now",
@@ -142,7 +148,7 @@ def topic_source(spark: SparkSession, root: str) -> DataFrame:
 def topic_routing(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_folder(spark, "topic-routing")
     query = stream.start_routing(
-        src.stream_envelopes(spark, root, max_files_per_trigger=1),
+        src.stream_envelopes(spark, root, max_bytes_per_trigger=BATCH_BYTES),
         f"{run}/topics",
         f"{run}/checkpoint",
         trigger="available_now",
@@ -154,7 +160,7 @@ def topic_routing(spark: SparkSession, root: str) -> DataFrame:
 def document_sink(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_folder(spark, "documents")
     query = stream.start_documents(
-        src.stream_envelopes(spark, root, max_files_per_trigger=1),
+        src.stream_envelopes(spark, root, max_bytes_per_trigger=BATCH_BYTES),
         f"{run}/checkpoint",
         output=f"{run}/collections",
         trigger="available_now",
@@ -182,7 +188,7 @@ def upsert_posts_store(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_folder(spark, "upsert-store")
     initial = src.table_path(root, "stored_posts")
     query = stream.start_store_upserts(
-        src.stream_envelopes(spark, root, max_files_per_trigger=1),
+        src.stream_envelopes(spark, root, max_bytes_per_trigger=BATCH_BYTES),
         f"{run}/store",
         f"{run}/checkpoint",
         trigger="available_now",
@@ -271,7 +277,7 @@ def token_positions(spark: SparkSession, root: str) -> DataFrame:
 def lemmatize_stream(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_folder(spark, "lemmatize-stream")
     query = stream.start_lemmatize(
-        src.stream_store(spark, root, max_files_per_trigger=1),
+        src.stream_store(spark, root, max_bytes_per_trigger=BATCH_BYTES),
         f"{run}/lemmas",
         f"{run}/checkpoint",
         _lexicons(spark, root),

@@ -45,12 +45,16 @@ def stream_table(
     name: str,
     schema: StructType,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A table as a file stream with a fixed schema (no inference)."""
+    """A table as a file stream with a fixed schema (no inference). Micro-batches
+    can be bounded by file count or by input bytes."""
     path = table_path(root, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if _is_folder(spark, path):
         return reader.parquet(path)
     parent, _, file_name = path.rpartition("/")
@@ -61,13 +65,17 @@ def read_envelopes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "envelopes", ENVELOPE_SCHEMA)
 
 
-def stream_envelopes(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return stream_table(spark, root, "envelopes", ENVELOPE_SCHEMA, max_files_per_trigger)
+def stream_envelopes(
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    return stream_table(spark, root, "envelopes", ENVELOPE_SCHEMA, max_files_per_trigger, max_bytes_per_trigger)
 
 
 def read_store(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stored_posts", STORE_SCHEMA)
 
 
-def stream_store(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return stream_table(spark, root, "stored_posts", STORE_SCHEMA, max_files_per_trigger)
+def stream_store(
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    return stream_table(spark, root, "stored_posts", STORE_SCHEMA, max_files_per_trigger, max_bytes_per_trigger)
