@@ -55,22 +55,27 @@ def _read_back(spark: SparkSession, path: str, schema: StructType, columns) -> D
 
 
 def decode_envelope(spark: SparkSession, root: str) -> DataFrame:
+    """Every topic record's payload as UTF-8 text, next to its identity and record time."""
     return R.decode_envelope(src.read_envelopes(spark, root))
 
 
 def flatten_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Every topic record (all topics, repeats kept) with its payload parsed into the 12 post columns."""
     return R.flatten_posts(R.parse_posts(src.read_envelopes(spark, root)))
 
 
 def dedupe_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """The topic records with copies removed: one row per (topic, partition, offset)."""
     return R.dedupe_records(src.read_envelopes(spark, root)).select(*ENVELOPE_COLUMNS)
 
 
 def to_document(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored post as a JSON document that keeps null fields."""
     return R.store_documents(src.read_store(spark, root))
 
 
 def tag_category(spark: SparkSession, root: str) -> DataFrame:
+    """Each (category, record) pair as the record with its category set to the pair's key."""
     return R.tag_category(src.read_table(spark, root, "keyed_records")).select(
         "post_id", "text", "category", "score"
     )
@@ -111,14 +116,17 @@ def ingest_topics_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_with_raw_payload(spark: SparkSession, root: str) -> DataFrame:
+    """The backfill, plus the decoded payload of every record that is not a readable post."""
     return _ingest(spark, root, "ingest-raw", raw_payload=True)
 
 
 def clean_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The streaming ingest with the default cleaning chain applied before storing."""
     return _ingest(spark, root, "clean-stream", steps=C.DEFAULT_STEPS)
 
 
 def quarantine_malformed_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Records of the subscribed topics whose payload is not a readable post, in their own table."""
     run = new_run_folder(spark, "quarantine")
     query = stream.start_quarantine(
         src.stream_envelopes(spark, root, max_bytes_per_trigger=BATCH_BYTES),
@@ -134,6 +142,7 @@ def quarantine_malformed_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_source(spark: SparkSession, root: str) -> DataFrame:
+    """The raw records of the subscribed topics as a checkpointed stream delivers them."""
     run = new_run_folder(spark, "topic-source")
     query = stream.start_capture(
         src.stream_envelopes(spark, root, max_bytes_per_trigger=BATCH_BYTES),
@@ -146,6 +155,7 @@ def topic_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic_routing(spark: SparkSession, root: str) -> DataFrame:
+    """One query routing each subscribed topic's records to its own folder, once per identity."""
     run = new_run_folder(spark, "topic-routing")
     query = stream.start_routing(
         src.stream_envelopes(spark, root, max_bytes_per_trigger=BATCH_BYTES),
@@ -158,6 +168,7 @@ def topic_routing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Each post as a JSON document in its topic's collection, one per identity."""
     run = new_run_folder(spark, "documents")
     query = stream.start_documents(
         src.stream_envelopes(spark, root, max_bytes_per_trigger=BATCH_BYTES),
@@ -177,6 +188,7 @@ def document_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_posts_store(spark: SparkSession, root: str) -> DataFrame:
+    """The post store without retried inserts, written back partitioned by topic."""
     out = f"{new_run_folder(spark, 'dedupe-store')}/store"
     write_partitioned(S.dedupe_store(src.read_store(spark, root)), out)
     return _read_back(spark, out, STORE_SCHEMA, STORE_COLUMNS)
@@ -204,26 +216,32 @@ def upsert_posts_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lexicon_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Each abbreviation file as key -> expansion, the last line for a key winning."""
     return X.abbreviation_lexicons(src.read_table(spark, root, "abbreviation_lines"))
 
 
 def load_abbreviation_lexicons(spark: SparkSession, root: str) -> DataFrame:
+    """The single abbreviation lexicon, common list before financial list."""
     return X.merged_abbreviations(src.read_table(spark, root, "abbreviation_lines"))
 
 
 def lexicon_invert(spark: SparkSession, root: str) -> DataFrame:
+    """Emoji symbol -> name and underscored label, the last listed name winning."""
     return X.invert_emoji_names(src.read_table(spark, root, "emoji_names"))
 
 
 def contraction_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Contractions plus straight-apostrophe and sentence-case spellings."""
     return X.contraction_variants(src.read_table(spark, root, "contractions"))
 
 
 def emoticon_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Emoticon faces in both hyphen spellings with underscored labels."""
     return X.emoticon_variants(src.read_table(spark, root, "emoticons"))
 
 
 def lemma_table_top_pos(spark: SparkSession, root: str) -> DataFrame:
+    """One reading (part of speech and lemma) per word form: its top-ranked one."""
     return X.lemma_top_pos(src.read_table(spark, root, "lemma_forms"))
 
 
@@ -236,7 +254,8 @@ def _text_job(op, needs_lexicons=False, **options):
             options["lexicons"] = _lexicons(spark, root)
         return op(_posts_text(spark, root), "text", **options)
 
-    job.__doc__ = op.__doc__
+    job.__name__ = op.__name__
+    job.__doc__ = op.__doc__ or f"Each stored post's doc_id and text after the {op.__name__} step."
     return job
 
 
@@ -267,14 +286,17 @@ def correct_spelling(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tokenize_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored post's whitespace-separated tokens."""
     return T.tokenize(_posts_text(spark, root), "text", "tokens").select("doc_id", "tokens")
 
 
 def token_positions(spark: SparkSession, root: str) -> DataFrame:
+    """One row per token of each stored post, with its position."""
     return T.token_positions(_posts_text(spark, root), "doc_id", "text")
 
 
 def lemmatize_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stored posts lemmatized as a checkpointed stream."""
     run = new_run_folder(spark, "lemmatize-stream")
     query = stream.start_lemmatize(
         src.stream_store(spark, root, max_bytes_per_trigger=BATCH_BYTES),
@@ -303,10 +325,12 @@ def clean_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_corpus_with_lemmas(spark: SparkSession, root: str) -> DataFrame:
+    """The default cleaning chain plus lemmas; writes the whole store."""
     return _clean_table(spark, root, "clean-lemmas", C.LEMMA_STEPS)
 
 
 def clean_corpus_named_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaning that turns emoji and emoticons into word labels instead of deleting them."""
     return C.clean(_posts_text(spark, root), _lexicons(spark, root), C.NAMED_SYMBOL_STEPS)
 
 
