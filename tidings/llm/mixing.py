@@ -45,15 +45,15 @@ def divide_budget(
     Of a node's children, those that use less than their share are filled
     first; the others divide the rest by weight.
     """
-    capacity = leaves.withColumn("capacity", F.col("tokens") * F.lit(float(max_epochs)))
-    whole = capacity.agg(F.sum("capacity").alias("capacity"), F.sum("tokens").alias("tokens"))
-    divided = whole.select(F.least(budget, "capacity").alias("amount"))
+    root = "root"
+    capacity = leaves.withColumn("capacity", F.col("tokens") * F.lit(float(max_epochs))).withColumn(root, F.lit(0))
+    whole = capacity.groupBy(root).agg(F.sum("capacity").alias("capacity"), F.sum("tokens").alias("tokens"))
+    divided = whole.select(root, F.least(budget, "capacity").alias("amount"))
     for depth in range(1, len(levels) + 1):
-        above, path = levels[: depth - 1], levels[:depth]
+        above, path = [root, *levels[: depth - 1]], [root, *levels[:depth]]
         nodes = capacity.groupBy(*path).agg(F.sum("capacity").alias("capacity"))
         nodes = nodes.withColumn("weight", _weight(path[-1], weights.get(path[-1], {})))
-        # The first level has one parent, so the join's other side is one row.
-        nodes = nodes.join(divided, above) if above else nodes.crossJoin(F.broadcast(divided))
+        nodes = nodes.join(divided, above)
         siblings = Window.partitionBy(*above)
         by_need = siblings.orderBy(F.try_divide("capacity", "weight").asc_nulls_last(), path[-1])
         earlier = by_need.rowsBetween(Window.unboundedPreceding, -1)
@@ -68,7 +68,7 @@ def divide_budget(
             F.least(F.col("capacity"), F.col("level") * F.col("weight"))
         )
         divided = rest.select(*path, F.when(F.col("weight") > 0, share).otherwise(0.0).alias("amount"))
-    return leaves.join(divided, levels)
+    return leaves.join(divided.drop(root), levels)
 
 
 def _place(key: Column, epoch: Column, seed: int) -> Column:
@@ -123,7 +123,8 @@ def mix_sources(
         .where("before < rest and before + sum >= rest")
         .select(*names, "range", "before")
     )
-    earlier = Window.partitionBy(*names).orderBy("place", "key").rowsBetween(Window.unboundedPreceding, -1)
+    # Each leaf has one such range; naming it keeps the leaf's other rows away from this task.
+    earlier = Window.partitionBy(*names, "range").orderBy("place", "key").rowsBetween(Window.unboundedPreceding, -1)
     cut_off = (
         ordered.join(last_range, [*names, "range"])
         .withColumn("before", F.col("before") + F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
