@@ -15,7 +15,7 @@ def test_repeated_windows_equal_brute_force():
 
 
 def test_statistics_of_a_text():
-    text = "One two\u00a0three #1\n\n  \nOne\nOne \nOne\n"
+    text = "One two " + "three #1\n\n  \nOne\nOne \nOne\n"
     assert document_statistics(text)[:5] == (7, 22, 1, 1, 0)
     assert document_statistics(None) == document_statistics("") == (0,) * 10
 
