@@ -115,7 +115,8 @@ def rate_quality(
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
     known = known.groupBy(F.col(key).alias("key")).agg(F.max(label).cast("int").alias("good"))
     sample = measured.where(~_fails()).join(known, "key")
-    sample = sample.orderBy(F.xxhash64("key"), "key").limit(max_labelled).toPandas()
+    share = 0.9 * max_labelled / max(1, sample.count())
+    sample = sample.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < share * 1_000_000).limit(max_labelled).toPandas()
     if len(sample):
         trees = boosting.fit(_features(sample), sample["good"].to_numpy(), MONOTONIC)
     else:
