@@ -99,3 +99,21 @@ def test_csv_files_are_read_as_numbered_lines(spark, scratch):
     merged = {r.key: r.value for r in X.merged_abbreviations(lines).collect()}
     assert merged == {"btw": "by the way", "tia": "thank you", "asap": "as soon, as possible",
                       "CEO": "chief executive officer"}
+
+
+def test_quote_inside_a_field_and_apostrophe_in_front(spark):
+    lines = spark.createDataFrame([("Common", 1, '5"d,'), ("Common", 2, "b,c")], "lexicon string, line_no int, line string")
+    assert {r.key: r.value for r in X.abbreviation_lexicons(lines).collect()} == {'5"d': "", "b": "c"}
+    phrases = spark.createDataFrame([("\u2019cause", "because")], "phrase string, expansion string")
+    found = {r.phrase: r.expansion for r in X.contraction_variants(phrases).collect()}
+    assert found == {"\u2019cause": "because", "'cause": "because"}
+
+
+def test_lexicon_tables_are_opened_when_needed(spark, scratch):
+    from tidings.operators.text import Lexicons, expand_contractions
+
+    spark.createDataFrame([("don\u2019t", "do not")], "phrase string, expansion string").write.parquet(
+        f"{scratch}/contractions.parquet"
+    )
+    posts = spark.createDataFrame([("I don't",)], "text string")
+    assert expand_contractions(posts, "text", lexicons=Lexicons.from_tables(spark, scratch)).first().text == "I do not"

@@ -118,3 +118,19 @@ def test_merge_into_store_is_idempotent(spark):
     assert got == [("Trend/0/9", 9, BASE["text"]), ("a", 5, BASE["text"]), ("c", 6, "keep"), ("e", None, "legacy")]
     twice = merge_into_store(once, incoming)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_only_one_json_object_is_a_readable_post(spark):
+    import datetime as dt
+
+    # Deliberately malformed payloads, and readable ones after them.
+    bad = ['{"text":"a"} trailing', '{"text":"a"}{"text":"b"}', "{'text':'s'}", '{"text":"a"}],[{"text":"b"}',
+           '{"text":"a"},{"text":"b"}', '[{"text":"a"}]', "null", '"text"', "", '{"favorite_count":NaN}']
+    good = ['{"text":"a"}', " {} ", '{"text":"],["}', '{"text":"a","other":[{"x":1}]}\n']
+    rows = [(None, bytearray(p.encode()), "Trend", 0, k, dt.datetime(2026, 2, 1), 0) for k, p in enumerate(bad + good)]
+    records = spark.createDataFrame(rows + rows[:2], ENVELOPE_SCHEMA)
+    found = R.quarantine(records).collect()
+    assert sorted(r.offset for r in found) == list(range(len(bad)))
+    raw = R.ingest_records(records, raw_payload=True)
+    assert {r.offset for r in raw.where("raw_value is not null").collect()} == set(range(len(bad)))
+    assert sorted(map(str, raw.drop("raw_value").collect())) == sorted(map(str, R.ingest_records(records).collect()))

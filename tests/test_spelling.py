@@ -12,27 +12,26 @@ WS = r"\t-\r\x1c-\x20\x85\p{Z}"
 WORD = regex.compile(rf"(?<![^{WS}])\p{{L}}+(?![^{WS}])")
 
 
-def _distance_one(a, b):
-    if a == b or abs(len(a) - len(b)) > 1:
-        return False
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b)) == 1
-    short, long_ = (a, b) if len(a) < len(b) else (b, a)
-    return any(long_[:i] + long_[i + 1:] == short for i in range(len(long_)))
+def _inner_edit(word, fix):
+    """One letter changed, added or left out, but neither the first nor the last."""
+    if len(word) == len(fix):
+        changed = [k for k, (x, y) in enumerate(zip(word, fix)) if x != y]
+        return len(changed) == 1 and 0 < changed[0] < len(word) - 1
+    short, long_ = sorted((word, fix), key=len)
+    return len(long_) == len(short) + 1 and any(long_[:i] + long_[i + 1:] == short for i in range(1, len(long_) - 1))
 
 
-def brute_force(values, min_count=10, max_rare=2, min_length=4):
+def brute_force(values, ratio=50, min_length=5):
     counts = {}
     for v in values:
         for w in WORD.findall(v or ""):
             counts[w] = counts.get(w, 0) + 1
-    trusted = {w: c for w, c in counts.items() if c >= min_count and len(w) >= min_length}
+    known = {w: c for w, c in counts.items() if len(w) >= min_length}
     fixes = {}
-    for w, c in counts.items():
-        if c <= max_rare and len(w) >= min_length:
-            near = [(-tc, t) for t, tc in trusted.items() if _distance_one(w, t)]
-            if near:
-                fixes[w] = min(near)[1]
+    for w, c in known.items():
+        near = [(-fc, f) for f, fc in known.items() if fc >= ratio * c and w.lower() != f.lower() and _inner_edit(w, f)]
+        if near:
+            fixes[w] = min(near)[1]
     return [None if v is None else WORD.sub(lambda m: fixes.get(m.group(0), m.group(0)), v) for v in values], fixes
 
 
@@ -41,9 +40,9 @@ def _corpus(seed):
     common = ["stock", "market", "rally", "shares", "earnings", "bought", "trader", "stake", "stack"]
     typos = ["stpck", "markt", "ralley", "shars", "earnigs", "bougt", "tradr", "stakc", "stak"]
     values = []
-    for _ in range(120):
+    for _ in range(900):
         words = [rng.choice(common) for _ in range(rng.randint(0, 8))]
-        if rng.random() < 0.3:
+        if rng.random() < 0.03:
             words.insert(rng.randint(0, len(words)), rng.choice(typos))
         if rng.random() < 0.2:
             words.append(rng.choice(["$AAPL", "@stpck_1", "#markt", "stpck,", "http://a.example.com/markt"]))
@@ -65,9 +64,11 @@ def test_corrections_match_brute_force(spark):
             assert got == want
 
 
-def test_edit_kinds_and_ties(spark):
-    values = ["stock " * 12, "stack " * 12, "market " * 11, "stick", "markets", "marke", "stoc", "$stck", "@stick"]
-    df = texts(spark, values)
-    fixes = {r.word: r.fix for r in corrections(word_counts(df)).collect()}
-    # "stick" is one edit from both stock and stack (12 each): the smaller word wins.
-    assert fixes == {"stick": "stack", "markets": "market", "marke": "market", "stoc": "stock"}
+def test_typos_are_fixed_and_real_words_stay(spark):
+    values = ["stock " * 60, "stack " * 60, "market " * 90, "stake " * 70, "earnings " * 80, "form " * 90]
+    values += ["stuck", "markets", "Market", "Stock", "forms", "staked", "markt", "marrket", "marlet", "earnigs", "$stuck", "市場市場市楊"]
+    fixes = {r.word: r.fix for r in corrections(word_counts(texts(spark, values))).collect()}
+    # "stuck" is one edit from both stock and stack (60 each): the smaller word wins.
+    assert fixes == {"stuck": "stack", "markt": "market", "marrket": "market", "marlet": "market", "earnigs": "earnings"}
+    tenfold = {r.word: r.fix for r in corrections(word_counts(texts(spark, values * 10))).collect()}
+    assert tenfold == fixes

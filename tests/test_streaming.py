@@ -213,11 +213,13 @@ def test_replayed_change_set_writes_nothing_new(spark, scratch):
     batch = _records(spark, 0, 12)
     write_change_set(batch, root, 0)
     write_change_set(batch, root, 0)  # the same batch again, as after a failure before the commit
-    assert len(os.listdir(f"{root}/changes/v=0")) == 1
+    assert len(glob.glob(f"{root}/changes/*/v=0/*")) == 1
     write_change_set(_records(spark, 10, 6), root, 1)
     merged = current_store(spark, root)
     assert merged.count() == merged.select("topic", "partition", "offset").distinct().count() == 11
-    assert sorted(versions.complete_versions(spark, f"{root}/changes")) == [0, 1]
+    (source,) = versions.subfolders(spark, f"{root}/changes")
+    assert sorted(versions.complete_versions(spark, f"{root}/changes/{source}")) == [0, 1]
+    assert sorted(versions.complete_versions(spark, f"{root}/changes/{source}", after=0)) == [1]
 
 
 def test_stateless_ingest_without_dedupe(spark, scratch):
@@ -317,3 +319,34 @@ def test_byte_bounded_batches_equal_batch(spark, scratch):
     assert len(query.recentProgress) >= 2
     want = R.ingest_records(parts[0].unionByName(parts[1]).unionByName(parts[2]))
     assert _sorted(_table(spark, f"{scratch}/posts")) == _sorted(want)
+
+
+def test_two_checkpoints_share_one_store(spark, scratch):
+    from tidings.plans.upserts import compact_store, current_store
+
+    root = f"{scratch}/store"
+    for k, name in enumerate("ab"):
+        os.makedirs(f"{scratch}/{name}")
+        _drop_file(spark, _records(spark, 100 * k, 5, topics=("Trend",)), f"{scratch}/{name}", name)
+        for _ in range(2):  # the second run finds nothing new
+            S.run_to_end(S.start_store_upserts(_stream(spark, f"{scratch}/{name}"), root, f"{scratch}/ck-{name}",
+                                               trigger="available_now"))
+    assert current_store(spark, root).count() == 10
+    # A base remembers what it has of each checkpoint.
+    compact_store(spark, root)
+    _drop_file(spark, _records(spark, 200, 5, topics=("Trend",)), f"{scratch}/a", "c")
+    S.run_to_end(S.start_store_upserts(_stream(spark, f"{scratch}/a"), root, f"{scratch}/ck-a", trigger="available_now"))
+    assert current_store(spark, root).count() == 15
+    assert compact_store(spark, root) != compact_store(spark, f"{scratch}/none")
+    assert current_store(spark, root).count() == 15
+
+
+def test_new_checkpoint_is_refused_by_a_written_output(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    _drop_file(spark, _records(spark, 0, 5, topics=("Trend",)), f"{scratch}/in", "a")
+    start = lambda ck: S.start_ingest(_stream(spark, f"{scratch}/in"), f"{scratch}/posts", ck, trigger="available_now")
+    S.run_to_end(start(f"{scratch}/ck"))
+    S.run_to_end(start(f"{scratch}/ck"))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        start(f"{scratch}/new")
+    assert _table(spark, f"{scratch}/posts").count() == 5

@@ -126,8 +126,16 @@ def clean_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_malformed_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Records of the subscribed topics whose payload is not a readable post, in their own table."""
+    """Records of the subscribed topics whose payload is not a readable post, in
+    their own table; the post table beside it gets every record, these included."""
     run = new_run_folder(spark, "quarantine")
+    posts = stream.start_ingest(
+        src.stream_envelopes(spark, root, max_bytes_per_trigger=BATCH_BYTES),
+        f"{run}/posts",
+        f"{run}/posts-checkpoint",
+        trigger="available_now",
+    )
+    stream.run_to_end(posts)
     query = stream.start_quarantine(
         src.stream_envelopes(spark, root, max_bytes_per_trigger=BATCH_BYTES),
         f"{run}/quarantine",
@@ -250,9 +258,8 @@ def lemma_table_top_pos(spark: SparkSession, root: str) -> DataFrame:
 
 def _text_job(op, needs_lexicons=False, **options):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        if needs_lexicons:
-            options["lexicons"] = _lexicons(spark, root)
-        return op(_posts_text(spark, root), "text", **options)
+        lexicons = {"lexicons": _lexicons(spark, root)} if needs_lexicons else {}
+        return op(_posts_text(spark, root), "text", **options, **lexicons)
 
     job.__name__ = op.__name__
     job.__doc__ = op.__doc__ or f"Each stored post's doc_id and text after the {op.__name__} step."

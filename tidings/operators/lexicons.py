@@ -20,7 +20,7 @@ STRAIGHT_APOSTROPHE = "'"
 # Field boundary of a CSV line whose first field is complete, i.e. the line has
 # a second field: a quoted first field (doubled quotes inside) or an unquoted
 # one, then a comma.
-_HAS_SECOND_FIELD = r'^(?:"(?:[^"]|"")*"|[^",]*),'
+_HAS_SECOND_FIELD = r'^(?:"(?:[^"]|"")*"|(?!")[^,]*),'
 
 
 def strip_whitespace(c: Column) -> Column:
@@ -92,7 +92,9 @@ def contraction_variants(contractions: DataFrame, phrase: str = "phrase", expans
     """The contraction lexicon plus straight-apostrophe and sentence-case spellings.
 
     Listed phrases always win; between variants of different phrases, the one
-    from the smallest listed phrase (code-point order) wins.
+    from the smallest listed phrase (code-point order) wins. Where two variants
+    of one phrase are spelled alike (it starts with an apostrophe), the one
+    that keeps the expansion's case wins.
     """
     p, e = F.col(phrase), F.col(expansion)
     straight = F.translate(p, CURLY_APOSTROPHE, STRAIGHT_APOSTROPHE)
@@ -102,10 +104,10 @@ def contraction_variants(contractions: DataFrame, phrase: str = "phrase", expans
         F.struct(_upper_first(p).alias("phrase"), _upper_first(e).alias("expansion"), F.lit(1).alias("kind")),
         F.struct(_upper_first(straight).alias("phrase"), _upper_first(e).alias("expansion"), F.lit(1).alias("kind")),
     )
-    spelled = contractions.select(p.alias("origin"), F.explode(options).alias("v")).select(
-        "origin", "v.phrase", "v.expansion", "v.kind"
+    spelled = contractions.select(p.alias("origin"), F.posexplode(options).alias("place", "v")).select(
+        "origin", "place", "v.phrase", "v.expansion", "v.kind"
     )
-    best = F.min_by("expansion", F.struct("kind", "origin"))
+    best = F.min_by("expansion", F.struct("kind", "origin", "place"))
     return spelled.groupBy("phrase").agg(best.alias("expansion"))
 
 

@@ -24,6 +24,9 @@ from tidings.schema import (
 CORRUPT_FIELD = "_unreadable"
 _POST_SCHEMA_WITH_CORRUPT = StructType([*POST_SCHEMA.fields, StructField(CORRUPT_FIELD, StringType())])
 
+# Spark's parser also takes single quotes and NaN, which JSON has not.
+_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def payload_text(value: Column) -> Column:
     """Payload bytes as UTF-8 text; each invalid byte sequence becomes U+FFFD."""
@@ -59,8 +62,8 @@ def parse_post(text: Column, keep_unreadable: bool = False) -> Column:
     post (not one JSON object, or a field of the wrong type).
     """
     if not keep_unreadable:
-        return F.from_json(text, POST_SCHEMA)
-    return F.from_json(text, _POST_SCHEMA_WITH_CORRUPT, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+        return F.from_json(text, POST_SCHEMA, _JSON_ONLY)
+    return F.from_json(text, _POST_SCHEMA_WITH_CORRUPT, {**_JSON_ONLY, "columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
 def parse_posts(records: DataFrame, keep_unreadable: bool = False) -> DataFrame:
@@ -68,6 +71,16 @@ def parse_posts(records: DataFrame, keep_unreadable: bool = False) -> DataFrame:
     return records.withColumn("post", parse_post(payload_text(F.col("value")), keep_unreadable))
 
 
+def _one_object(text: Column) -> Column:
+    """Whether a text is one JSON object with nothing before or after it.
+
+    The parser stops after the first value. As the first element of an array
+    with a second one, the text must leave the array whole.
+    """
+    length = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return text.rlike(r"^\s*\{") & F.coalesce(length == 2, F.lit(False))
+
+
 def unreadable(post: Column, value: Column) -> Column:
     """True when a record's payload is not a readable post: no payload, an empty
     one, text that is not one JSON object, or a field of the wrong type."""
@@ -76,6 +89,7 @@ def unreadable(post: Column, value: Column) -> Column:
         | (F.length(value) == 0)
         | post.isNull()
         | post.getField(CORRUPT_FIELD).isNotNull()
+        | ~_one_object(value)
     )
 
 
@@ -116,12 +130,12 @@ def ingest_records(
 def quarantine(records: DataFrame, topics: Iterable[str] = SUBSCRIBED_TOPICS) -> DataFrame:
     """Records of the subscribed topics whose payload is not a readable post,
     one per identity, with the decoded payload kept for inspection."""
-    rows = dedupe_records(subscribed(records, topics).select("topic", "partition", "offset", "value", "timestamp"))
+    rows = subscribed(records, topics).select("topic", "partition", "offset", "value", "timestamp")
     text = payload_text(F.col("value"))
     parsed = rows.withColumn("value", text).withColumn("post", parse_post(F.col("value"), True))
-    return parsed.where(unreadable(F.col("post"), F.col("value"))).select(
-        "topic", "partition", "offset", "value", "timestamp"
-    )
+    bad = parsed.where(unreadable(F.col("post"), F.col("value")))
+    # Only the few bad records are shuffled and remembered to remove copies.
+    return dedupe_records(bad.select("topic", "partition", "offset", "value", "timestamp"))
 
 
 def to_document(rows: DataFrame, columns: Iterable[str], name: str = "document") -> Column:

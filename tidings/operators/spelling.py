@@ -1,20 +1,25 @@
 """Spelling correction learned from the corpus itself.
 
 A word is a whole token made only of letters, so handles, hashtags, links,
-tickers and numbers are never touched. Words seen often (``min_count`` times or more)
-are trusted; a rare word (seen at most ``max_rare`` times) is corrected to the
-most frequent trusted word at edit distance one (one letter substituted,
-inserted or deleted), ties going to the smaller word. Short words are left
-alone: at ``min_length`` letters and below, one edit too often gives another
-real word.
+tickers and numbers are never touched. It is taken for a misspelling of a word
+one edit away (one letter substituted, inserted or deleted) that the corpus
+uses at least ``ratio`` times as often; the most frequent such word is the
+correction, ties going to the smaller word. Only how often words are used
+relative to each other counts, so a corpus and its copies give the same
+corrections.
+
+Edits of the first and last letter are not corrections: they are how words
+differ by case, number and tense (Market, markets, staked). Short words are
+left alone, as one edit too often gives another real word, and so is text in
+scripts that don't separate words by spaces.
 
 Candidates come from deletion keys, without comparing word pairs:
 
 * substitution at position i: both words minus letter i are equal;
-* a trusted word one letter longer: the rare word equals one of its deletions;
-* a trusted word one letter shorter: it equals one of the rare word's deletions.
+* a frequent word one letter longer: the rare word equals one of its deletions;
+* a frequent word one letter shorter: it equals one of the rare word's deletions.
 
-The trusted side of each key is first reduced to its single best word, so
+The frequent side of each key is first reduced to its single best word, so
 every join is many-to-one and no key gathers a group of pairs. Word counts are
 a partial aggregate, so a word that makes up a large share of all text is
 combined before the exchange.
@@ -31,6 +36,10 @@ from tidings.functions.patterns import WS_CLASS
 WORD_RUN = rf"(?<![^{WS_CLASS}])\p{{L}}+(?![^{WS_CLASS}])"
 
 
+# Scripts written without spaces, where a token can be a whole sentence.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
 def word_counts(texts: DataFrame, column: str = "text") -> DataFrame:
     """(word, count) over every letters-only token of ``column``."""
     words = texts.select(F.explode(F.regexp_extract_all(F.col(column), F.lit(WORD_RUN), 0)).alias("word"))
@@ -38,44 +47,42 @@ def word_counts(texts: DataFrame, column: str = "text") -> DataFrame:
 
 
 def _deletions(words: DataFrame) -> DataFrame:
-    """Each word with every one-letter deletion: (word, count, pos, key)."""
-    n = F.length("word")
-    with_pos = words.select("word", "count", F.explode(F.sequence(F.lit(1), n)).alias("pos"))
+    """Each word with every deletion of an inner letter: (word, count, pos, key)."""
+    inner = F.sequence(F.lit(2), F.length("word") - 1)
+    with_pos = words.select("word", "count", F.explode(inner).alias("pos"))
     key = F.concat(F.expr("substr(word, 1, pos - 1)"), F.expr("substr(word, pos + 1)"))
     return with_pos.select("word", "count", "pos", key.alias("key"))
 
 
 def _best(df: DataFrame, keys) -> DataFrame:
-    """Per key, the trusted word with the highest count, then the smaller word."""
+    """Per key, the word with the highest count, then the smaller word."""
     order = F.struct((-F.col("count")).alias("c"), F.col("word").alias("w"))
     best = F.min_by(F.struct(F.col("word").alias("fix"), F.col("count").alias("fix_count")), order)
     return df.groupBy(*keys).agg(best.alias("b")).select(*keys, "b.fix", "b.fix_count")
 
 
-def corrections(
-    counts: DataFrame, min_count: int = 10, max_rare: int = 2, min_length: int = 4
-) -> DataFrame:
-    """(word, fix): one correction per rare word that has a trusted neighbour."""
-    if min_count <= max_rare:
-        raise ValueError("min_count must exceed max_rare")
-    counts = counts.where(F.length("word") >= min_length)
-    trusted = counts.where(F.col("count") >= min_count)
-    rare = counts.where(F.col("count") <= max_rare).select("word")
-    trusted_del = _deletions(trusted)
-    rare_del = _deletions(rare.withColumn("count", F.lit(0)))
-
-    substituted = rare_del.join(_best(trusted_del, ["key", "pos"]), ["key", "pos"]).select(
-        "word", "fix", "fix_count"
+def corrections(counts: DataFrame, ratio: int = 50, min_length: int = 5, max_length: int = 40) -> DataFrame:
+    """(word, fix) for each word that has a neighbour ``ratio`` times as frequent.
+
+    Words of fewer than ``min_length`` or more than ``max_length`` letters are
+    left as they are.
+    """
+    words = counts.where(F.length("word").between(min_length, max_length) & ~F.col("word").rlike(UNSPACED))
+    deleted_from = _deletions(words)
+    # Nothing is seen less than once, so only these can be corrections.
+    frequent = words.where(F.col("count") >= ratio)
+    shortened = _deletions(frequent)
+
+    substituted = deleted_from.join(_best(shortened, ["key", "pos"]), ["key", "pos"])
+    inserted = words.join(_best(shortened, ["key"]).withColumnRenamed("key", "word"), "word")
+    deleted = deleted_from.join(
+        frequent.select(F.col("word").alias("key"), F.col("word").alias("fix"), F.col("count").alias("fix_count")), "key"
+    )
+    substituted, inserted, deleted = (d.select("word", "count", "fix", "fix_count") for d in (substituted, inserted, deleted))
+
+    candidates = substituted.unionByName(inserted).unionByName(deleted).where(
+        (F.lower("fix") != F.lower("word")) & (F.col("fix_count") >= ratio * F.col("count"))
     )
-    inserted = rare.join(
-        _best(trusted_del, ["key"]).withColumnRenamed("key", "word"), "word"
-    ).select("word", "fix", "fix_count")
-    deleted = rare_del.join(
-        trusted.select(F.col("word").alias("key"), F.col("word").alias("fix"), F.col("count").alias("fix_count")),
-        "key",
-    ).select("word", "fix", "fix_count")
-
-    candidates = substituted.unionByName(inserted).unionByName(deleted).where(F.col("fix") != F.col("word"))
     order = F.struct((-F.col("fix_count")).alias("c"), F.col("fix").alias("f"))
     return candidates.groupBy("word").agg(F.min_by("fix", order).alias("fix"))
 

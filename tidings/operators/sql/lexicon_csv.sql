@@ -6,7 +6,7 @@ WITH l AS (
          regexp_extract(line, '^("(?:[^"]|"")*"|[^,]*),', 1) AS k_raw,
          regexp_extract(line, '^(?:"(?:[^"]|"")*"|[^,]*),("(?:[^"]|"")*"|[^,]*)', 1) AS v_raw
   FROM l
-  WHERE regexp_matches(line, '^(?:"(?:[^"]|"")*"|[^",]*),')
+  WHERE regexp_matches(line, '^(?:"(?:[^"]|"")*"|[^",][^,]*|),')
 ), u AS (
   SELECT lexicon, line_no,
          CASE WHEN k_raw LIKE '"%' THEN replace(k_raw[2:-2], '""', '"') ELSE k_raw END AS k,

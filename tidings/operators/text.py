@@ -11,6 +11,7 @@ or shuffle join (streams need the literal form).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,27 +52,21 @@ class Lexicons:
     lemma_forms: DataFrame | None = None
     max_literal_entries: int = MAX_LITERAL_ENTRIES
     max_literal_bytes: int = MAX_LITERAL_BYTES
+    read: Callable[[str], DataFrame] | None = field(default=None, repr=False)
     _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str, **options) -> "Lexicons":
-        """Read the six lexicon tables stored as ``{root}/{name}.parquet``."""
-
-        def read(name):
-            return spark.read.parquet(f"{root}/{name}.parquet")
-
-        return cls(
-            abbreviation_lines=read("abbreviation_lines"),
-            contractions=read("contractions"),
-            emoticons=read("emoticons"),
-            emoji_names=read("emoji_names"),
-            stop_words=read("stop_words"),
-            lemma_forms=read("lemma_forms"),
-            **options,
-        )
+        """Lexicon tables stored as ``{root}/{name}.parquet``; each is opened when a step needs it."""
+        return cls(read=lambda name: spark.read.parquet(f"{root}/{name}.parquet"), **options)
+
+    def _table(self, name: str) -> DataFrame | None:
+        if getattr(self, name) is None and self.read is not None:
+            setattr(self, name, self.read(name))
+        return getattr(self, name)
 
     def _need(self, name: str) -> DataFrame:
-        table = getattr(self, name)
+        table = self._table(name)
         if table is None:
             raise ValueError(f"this step needs the {name} lexicon")
         return table
@@ -93,7 +88,7 @@ class Lexicons:
         return X.lemma_top_pos(self._need("lemma_forms"))
 
     def stop_word_table(self) -> DataFrame:
-        if self.stop_words is None:
+        if self._table("stop_words") is None:
             # Without a table, Spark ML's English list is the default.
             from pyspark.ml.feature import StopWordsRemover
 

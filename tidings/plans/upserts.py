@@ -1,7 +1,8 @@
 """Post-store upserts that cost one micro-batch, not one store, per batch.
 
 Each micro-batch is written once as an immutable change set: its records,
-parsed and one per identity, under ``{root}/changes/v=<batch id>``. The store
+parsed and one per identity, under ``{root}/changes/<source>/v=<batch id>``,
+where the source stands for the stream's checkpoint. The store
 is read as the last compacted base with the newer change sets applied
 (merge on read): per identity the latest change wins, and ``merge_into_store``
 gives it the smallest doc_id the base had for that identity, or a new one.
@@ -11,6 +12,9 @@ recording the last batch it includes, so reads stay bounded.
 
 from __future__ import annotations
 
+import hashlib
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -20,63 +24,101 @@ from tidings.plans.store import merge_into_store
 from tidings.schema import IDENTITY, POST_TABLE_COLUMNS, POST_TABLE_SCHEMA, STORE_COLUMNS, STORE_SCHEMA, SUBSCRIBED_TOPICS
 from tidings.sinks import versions
 
-_BATCH = "_batch"
-_CHANGE_SCHEMA = StructType([*POST_TABLE_SCHEMA.fields, StructField(_BATCH, LongType())])
+_WRITTEN = "_written"
+_CHANGE_SCHEMA = StructType([*POST_TABLE_SCHEMA.fields, StructField(_WRITTEN, LongType())])
+# What a compacted base includes: the last batch of each source.
+_INCLUDED_SCHEMA = "source string, batch long"
 
 
-def _changes_root(root: str) -> str:
-    return f"{root.rstrip('/')}/changes"
+def _changes_root(root: str, source: str = "") -> str:
+    return f"{root.rstrip('/')}/changes/{source}".rstrip("/")
 
 
 def _bases_root(root: str) -> str:
     return f"{root.rstrip('/')}/base"
 
 
-def write_change_set(batch: DataFrame, root: str, batch_id: int, topics=SUBSCRIBED_TOPICS) -> None:
-    """Record one micro-batch's records, unless that batch is already recorded."""
-    spark = batch.sparkSession
-    if versions.version_complete(spark, _changes_root(root), batch_id):
+def _included_root(root: str) -> str:
+    return f"{root.rstrip('/')}/included"
+
+
+def source_name(source: str) -> str:
+    """The folder name that stands for a source, such as a checkpoint's path."""
+    return "source-" + hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+
+
+def write_change_set(batch: DataFrame, root: str, batch_id: int, topics=SUBSCRIBED_TOPICS, source: str = "") -> None:
+    """Record one micro-batch's records, unless that batch of that source is already recorded.
+
+    Every checkpoint numbers its batches from 0, so ``source`` tells them apart.
+    """
+    folder = _changes_root(root, source_name(source))
+    if versions.version_complete(batch.sparkSession, folder, batch_id):
         return
-    rows = ingest_records(batch, topics).withColumn(_BATCH, F.lit(batch_id).cast("long"))
+    rows = ingest_records(batch, topics).withColumn(_WRITTEN, F.lit(time.time_ns()).cast("long"))
     # Change sets stay unpartitioned (topic is a column) so that many of them
     # can be read together; the compacted base is partitioned by topic.
-    rows.write.parquet(versions.new_attempt(_changes_root(root), batch_id))
+    rows.write.parquet(versions.new_attempt(folder, batch_id))
 
 
-def _base(spark: SparkSession, root: str, initial_store: str | None) -> tuple[DataFrame, int]:
+def _base(spark: SparkSession, root: str, initial_store: str | None) -> tuple[DataFrame, int, dict[str, int]]:
+    """The latest base, its number, and the last batch of each source in it."""
     bases = versions.complete_versions(spark, _bases_root(root))
     if bases:
-        upto = max(bases)
-        return spark.read.schema(STORE_SCHEMA).parquet(bases[upto]).select(*STORE_COLUMNS), upto
+        number = max(bases)
+        listed = versions.complete_versions(spark, _included_root(root), after=number - 1)[number]
+        included = {r.source: r.batch for r in spark.read.schema(_INCLUDED_SCHEMA).parquet(listed).collect()}
+        return spark.read.schema(STORE_SCHEMA).parquet(bases[number]).select(*STORE_COLUMNS), number, included
     if initial_store:
-        return spark.read.schema(STORE_SCHEMA).parquet(initial_store).select(*STORE_COLUMNS), -1
-    return spark.createDataFrame([], STORE_SCHEMA), -1
+        return spark.read.schema(STORE_SCHEMA).parquet(initial_store).select(*STORE_COLUMNS), -1, {}
+    return spark.createDataFrame([], STORE_SCHEMA), -1, {}
 
 
-def current_store(spark: SparkSession, root: str, initial_store: str | None = None) -> DataFrame:
-    """The store as of the last recorded batch."""
-    base, upto = _base(spark, root, initial_store)
-    newer = [path for number, path in sorted(versions.complete_versions(spark, _changes_root(root)).items())
-             if number > upto]
-    if not newer:
+def _newer(spark: SparkSession, root: str, included: dict[str, int]) -> dict[str, dict[int, str]]:
+    """Change sets that the base lacks, by source and batch."""
+    found = {
+        source: versions.complete_versions(spark, _changes_root(root, source), after=included.get(source, -1))
+        for source in versions.subfolders(spark, _changes_root(root))
+    }
+    return {source: sets for source, sets in found.items() if sets}
+
+
+def _merged(spark: SparkSession, base: DataFrame, newer: dict[str, dict[int, str]]) -> DataFrame:
+    paths = [path for sets in newer.values() for path in sets.values()]
+    if not paths:
         return base
-    changes = spark.read.schema(_CHANGE_SCHEMA).parquet(*newer)
+    changes = spark.read.schema(_CHANGE_SCHEMA).parquet(*paths)
     latest = changes.groupBy(*IDENTITY).agg(
-        F.max_by(F.struct(*POST_TABLE_COLUMNS), F.col(_BATCH)).alias("c")
+        F.max_by(F.struct(*POST_TABLE_COLUMNS), F.col(_WRITTEN)).alias("c")
     ).select("c.*")
     return merge_into_store(base, latest)
 
 
+def current_store(spark: SparkSession, root: str, initial_store: str | None = None) -> DataFrame:
+    """The store with every recorded batch; of several changes to a record the last written wins."""
+    base, _, included = _base(spark, root, initial_store)
+    return _merged(spark, base, _newer(spark, root, included))
+
+
 def compact_store(spark: SparkSession, root: str, initial_store: str | None = None) -> str | None:
-    """Write the current store as a new base partitioned by topic; returns its path."""
-    recorded = versions.complete_versions(spark, _changes_root(root))
-    if not recorded:
-        return None
-    upto = max(recorded)
-    if versions.version_complete(spark, _bases_root(root), upto):
-        return versions.complete_versions(spark, _bases_root(root))[upto]
-    path = versions.new_attempt(_bases_root(root), upto)
-    current_store(spark, root, initial_store).write.partitionBy("topic").parquet(path)
+    """Write the current store as a new base partitioned by topic; returns its path.
+
+    Without newer change sets the latest base stays; None if there is none.
+    """
+    base, number, included = _base(spark, root, initial_store)
+    newer = _newer(spark, root, included)
+    if not newer:
+        return versions.complete_versions(spark, _bases_root(root), after=number - 1)[number] if number >= 0 else None
+    # The list comes first: a base counts once it is complete, and then has its list.
+    # An attempt that failed in between left a list under this number, so the next is taken.
+    listed = versions.complete_versions(spark, _included_root(root), after=number)
+    number = max([number, *listed]) + 1
+    included = included | {source: max(sets) for source, sets in newer.items()}
+    spark.createDataFrame(sorted(included.items()), _INCLUDED_SCHEMA).write.parquet(
+        versions.new_attempt(_included_root(root), number)
+    )
+    path = versions.new_attempt(_bases_root(root), number)
+    _merged(spark, base, newer).write.partitionBy("topic").parquet(path)
     return path
 
 
@@ -86,9 +128,10 @@ def compacted_change_sets(spark: SparkSession, root: str) -> list[str]:
     Reads no longer need them, so an operator may archive or remove them; the
     library itself never deletes anything.
     """
-    bases = versions.complete_versions(spark, _bases_root(root))
-    if not bases:
-        return []
-    upto = max(bases)
-    changes = versions.complete_versions(spark, _changes_root(root))
-    return [path.rsplit("/", 1)[0] for number, path in sorted(changes.items()) if number <= upto]
+    _, _, included = _base(spark, root, None)
+    return [
+        path.rsplit("/", 1)[0]
+        for source, last in sorted(included.items())
+        for number, path in sorted(versions.complete_versions(spark, _changes_root(root, source)).items())
+        if number <= last
+    ]

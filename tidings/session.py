@@ -51,6 +51,13 @@ def build_session(master: str = "local[*]", app: str = "tidings", conf: dict | N
     return builder.getOrCreate()
 
 
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state on disk unless the session names a state store itself."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(provider, None) is None:
+        spark.conf.set(provider, RECOMMENDED_CONF[provider])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session (``spark.checkpoint.dir``)."""
     root = spark.conf.get("spark.checkpoint.dir", None)

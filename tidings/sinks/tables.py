@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from tidings.session import use_disk_state
+from tidings.sinks.versions import folder_exists
 
 
 def files_per_topic(df: DataFrame, files: int, topics: int, salt_columns=("partition", "offset")) -> DataFrame:
@@ -68,3 +71,21 @@ def stream_writer(
     if query_name:
         writer = writer.queryName(query_name)
     return writer
+
+
+def start_files(
+    df: DataFrame, checkpoint: str, partition_by: str | None, trigger: str | None, output: str
+) -> StreamingQuery:
+    """Start ``stream_writer`` into the folder ``output``.
+
+    The folder's commit log knows batches by number only. A new checkpoint
+    numbers its batches from 0 again, so what it reads would pass for written;
+    such a start is refused.
+    """
+    spark = df.sparkSession
+    if folder_exists(spark, f"{output}/_spark_metadata") and not folder_exists(spark, f"{checkpoint}/offsets"):
+        raise ValueError(
+            f"{output} was written under another checkpoint; go on with that one or give the new one a folder of its own"
+        )
+    use_disk_state(spark)
+    return stream_writer(df, checkpoint, partition_by, trigger).start(output)

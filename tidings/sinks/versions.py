@@ -21,7 +21,20 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _complete_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, folder = _fs(spark, path)
+    return fs.exists(folder)
+
+
+def subfolders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders in ``root``; none if it doesn't exist."""
+    fs, base = _fs(spark, root)
+    return sorted(s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory()) if fs.exists(base) else []
+
+
+def complete_versions(spark: SparkSession, root: str, after: int = -1) -> dict[int, str]:
+    """Number -> path of one complete attempt, for every complete number above
+    ``after``; folders up to it are not looked into."""
     fs, base = _fs(spark, root)
     if not fs.exists(base):
         return {}
@@ -32,6 +45,8 @@ def _complete_attempts(spark: SparkSession, root: str) -> dict[int, str]:
         if not (version.isDirectory() and name.startswith("v=")):
             continue
         number = int(name[2:])
+        if number <= after:
+            continue
         for attempt in sorted(fs.listStatus(version.getPath()), key=lambda s: s.getPath().getName()):
             marker = jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")
             if attempt.isDirectory() and fs.exists(marker):
@@ -40,11 +55,6 @@ def _complete_attempts(spark: SparkSession, root: str) -> dict[int, str]:
     return found
 
 
-def complete_versions(spark: SparkSession, root: str) -> dict[int, str]:
-    """Number -> path of one complete attempt, for every complete number."""
-    return _complete_attempts(spark, root)
-
-
 def version_complete(spark: SparkSession, root: str, number: int) -> bool:
     """Whether number ``number`` has a complete attempt (looks at that folder only)."""
     fs, folder = _fs(spark, f"{root.rstrip('/')}/v={number}")

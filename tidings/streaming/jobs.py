@@ -22,7 +22,7 @@ from tidings.plans.upserts import write_change_set
 from tidings.schema import ENVELOPE_COLUMNS, SUBSCRIBED_TOPICS
 from tidings.sinks.documents import DocumentWriter
 from tidings.sinks.tables import files_per_topic as regroup_files
-from tidings.sinks.tables import stream_writer
+from tidings.sinks.tables import start_files
 
 
 def start_ingest(
@@ -56,7 +56,7 @@ def start_ingest(
         posts = clean(posts, lexicons, steps)
     if files_per_topic:
         posts = regroup_files(posts, files_per_topic, len(topics))
-    return stream_writer(posts, checkpoint, "topic", trigger).start(output)
+    return start_files(posts, checkpoint, "topic", trigger, output)
 
 
 def start_clean_ingest(records, output, checkpoint, lexicons, trigger=None, steps=DEFAULT_STEPS):
@@ -73,7 +73,7 @@ def start_capture(
 ) -> StreamingQuery:
     """Store the raw records of the subscribed topics as delivered (repeats kept)."""
     raw = R.subscribed(records, topics).select(*ENVELOPE_COLUMNS)
-    return stream_writer(raw, checkpoint, None, trigger).start(output)
+    return start_files(raw, checkpoint, None, trigger, output)
 
 
 def start_routing(
@@ -87,7 +87,7 @@ def start_routing(
     other topics are filtered at the source and get no folder. Each identity is
     written once."""
     raw = R.dedupe_records(R.subscribed(records, topics).select(*ENVELOPE_COLUMNS))
-    return stream_writer(raw, checkpoint, "topic", trigger).start(output)
+    return start_files(raw, checkpoint, "topic", trigger, output)
 
 
 def start_quarantine(
@@ -98,7 +98,7 @@ def start_quarantine(
     trigger: str | None = None,
 ) -> StreamingQuery:
     """Set aside records whose payload is not a readable post, in their own table."""
-    return stream_writer(R.quarantine(records, topics), checkpoint, "topic", trigger).start(output)
+    return start_files(R.quarantine(records, topics), checkpoint, "topic", trigger, output)
 
 
 def document_rows(records: DataFrame, topics: Iterable[str] = SUBSCRIBED_TOPICS) -> DataFrame:
@@ -127,7 +127,7 @@ def start_documents(
     if client_factory is None:
         if output is None:
             raise ValueError("give an output folder or a document-store client factory")
-        return stream_writer(docs, checkpoint, "topic", trigger).start(output)
+        return start_files(docs, checkpoint, "topic", trigger, output)
     writer = docs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(DocumentWriter(client_factory))
     if trigger == "available_now":
         writer = writer.trigger(availableNow=True)
@@ -146,19 +146,20 @@ def start_lemmatize(
 ) -> StreamingQuery:
     """Lemmatize stored posts as they arrive. With a lexicon small enough for a
     literal lookup the step is stateless, so each micro-batch is independent."""
-    return stream_writer(lemmatize(store, column, lexicons=lexicons), checkpoint, None, trigger).start(output)
+    return start_files(lemmatize(store, column, lexicons=lexicons), checkpoint, None, trigger, output)
 
 
 class StoreUpserts:
     """``foreachBatch`` function recording each micro-batch as a change set of
     the post store (see ``tidings.plans.upserts``)."""
 
-    def __init__(self, store_root: str, topics=SUBSCRIBED_TOPICS):
+    def __init__(self, store_root: str, topics=SUBSCRIBED_TOPICS, source: str = ""):
         self.store_root = store_root
+        self.source = source
         self.topics = tuple(topics)
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        write_change_set(batch, self.store_root, epoch_id, self.topics)
+        write_change_set(batch, self.store_root, epoch_id, self.topics, self.source)
 
 
 def start_store_upserts(
@@ -172,7 +173,7 @@ def start_store_upserts(
     Read it with ``tidings.plans.upserts.current_store``; compact it with
     ``compact_store``."""
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        StoreUpserts(store_root, topics)
+        StoreUpserts(store_root, topics, source=checkpoint)
     )
     if trigger == "available_now":
         writer = writer.trigger(availableNow=True)
