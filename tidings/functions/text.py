@@ -64,7 +64,8 @@ def strip_pattern(c, pattern: str) -> Column:
 
 def tokens(c) -> Column:
     """Maximal runs of non-whitespace characters, in order (null stays null)."""
-    return F.regexp_extract_all(_col(c), F.lit(P.TOKEN), 0)
+    # Splitting takes linear time; listing matches copies the rest of the text for each.
+    return F.array_remove(F.split(_col(c), f"[{P.WS_CLASS}]+", -1), "")
 
 
 def join_tokens(arr) -> Column:

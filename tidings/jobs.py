@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidings.operators import lexicons as X
 from tidings.operators import records as R
 from tidings.operators import text as T
+from tidings.plans import activity as A
 from tidings.plans import clean as C
 from tidings.plans import store as S
 from tidings.plans import upserts as U
@@ -220,6 +221,42 @@ def upsert_posts_store(spark: SparkSession, root: str) -> DataFrame:
     return _read_back(spark, base, STORE_SCHEMA, STORE_COLUMNS)
 
 
+# --- activity -----------------------------------------------------------------
+
+
+def trending_words(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words that most posts of each topic and day use."""
+    posts = R.ingest_records(src.read_envelopes(spark, root))
+    return A.trending_words(C.clean(posts, _lexicons(spark, root), C.DEFAULT_STEPS))
+
+
+def _summary(spark: SparkSession, root: str, job: str, summarize) -> DataFrame:
+    """Stream the records into a post table and write what it comes to as a table.
+
+    The counts are taken from the table, so late records, restarts and the order
+    of arrival make no difference to them.
+    """
+    posts = _ingest(spark, root, job)
+    out = f"{new_run_folder(spark, job)}/summary"
+    summarize(posts).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def hourly_topic_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, distinct authors and engagement of each topic, hour by hour."""
+    return _summary(spark, root, "hourly-activity", A.hourly_activity)
+
+
+def track_user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The current profile of every posting account."""
+    return _summary(spark, root, "user-profiles", A.user_profiles)
+
+
+def reconcile_posts_store(spark: SparkSession, root: str) -> DataFrame:
+    """Records that the post store lacks, holds wrongly or twice, and documents without a record."""
+    return A.reconcile_store(R.ingest_records(src.read_envelopes(spark, root)), src.read_store(spark, root))
+
+
 # --- lexicons ---------------------------------------------------------------
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.patterns import WS_CLASS
+from tidings.functions.text import tokens
 
 # A token of letters only: a letter run with whitespace or an end on each side.
 WORD_RUN = rf"(?<![^{WS_CLASS}])\p{{L}}+(?![^{WS_CLASS}])"
@@ -42,7 +43,7 @@ UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer
 
 def word_counts(texts: DataFrame, column: str = "text") -> DataFrame:
     """(word, count) over every letters-only token of ``column``."""
-    words = texts.select(F.explode(F.regexp_extract_all(F.col(column), F.lit(WORD_RUN), 0)).alias("word"))
+    words = texts.select(F.explode(tokens(column)).alias("word")).where(F.col("word").rlike(r"^\p{L}+$"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from importlib.resources import files
 
 from tidings.operators import records_sql
+from tidings.plans import activity_sql
 
 
 def operator_sql(name: str) -> str:
@@ -53,6 +54,9 @@ def statements() -> dict[str, str]:
             "flatten_posts": records_sql.FLATTEN_POSTS_SQL,
             "ingest_topics_backfill": records_sql.INGEST_POSTS_SQL,
             "ingest_topics_stream": records_sql.INGEST_POSTS_SQL,
+            "hourly_topic_activity": activity_sql.HOURLY_ACTIVITY_SQL,
+            "track_user_profiles": activity_sql.USER_PROFILES_SQL,
+            "reconcile_posts_store": activity_sql.RECONCILE_STORE_SQL,
             "dedupe_posts_store": records_sql.DEDUPE_STORE_SQL,
             "upsert_posts_store": records_sql.UPSERT_STORE_SQL,
         }
