@@ -45,15 +45,15 @@ def divide_budget(
     Of a node's children, those that use less than their share are filled
     first; the others divide the rest by weight.
     """
-    root = "root"
-    capacity = leaves.withColumn("capacity", F.col("tokens") * F.lit(float(max_epochs))).withColumn(root, F.lit(0))
-    whole = capacity.groupBy(root).agg(F.sum("capacity").alias("capacity"), F.sum("tokens").alias("tokens"))
-    divided = whole.select(root, F.least(budget, "capacity").alias("amount"))
+    capacity = leaves.withColumn("capacity", F.col("tokens") * F.lit(float(max_epochs)))
+    whole = capacity.agg(F.sum("capacity").alias("capacity"), F.sum("tokens").alias("tokens"))
+    total = whole.select(F.least(budget, "capacity").cast("double")).first()[0] or 0.0
+    divided = None
     for depth in range(1, len(levels) + 1):
-        above, path = [root, *levels[: depth - 1]], [root, *levels[:depth]]
+        above, path = levels[: depth - 1], levels[:depth]
         nodes = capacity.groupBy(*path).agg(F.sum("capacity").alias("capacity"))
         nodes = nodes.withColumn("weight", _weight(path[-1], weights.get(path[-1], {})))
-        nodes = nodes.join(divided, above)
+        nodes = nodes.join(divided, above) if above else nodes.withColumn("amount", F.lit(total))
         siblings = Window.partitionBy(*above)
         by_need = siblings.orderBy(F.try_divide("capacity", "weight").asc_nulls_last(), path[-1])
         earlier = by_need.rowsBetween(Window.unboundedPreceding, -1)
@@ -68,7 +68,7 @@ def divide_budget(
             F.least(F.col("capacity"), F.col("level") * F.col("weight"))
         )
         divided = rest.select(*path, F.when(F.col("weight") > 0, share).otherwise(0.0).alias("amount"))
-    return leaves.join(divided.drop(root), levels)
+    return leaves.join(divided, levels)
 
 
 def _place(key: Column, epoch: Column, seed: int) -> Column:
