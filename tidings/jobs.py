@@ -321,6 +321,15 @@ drop_stop_words = _text_job(T.drop_stop_words, needs_lexicons=True)
 lemmatize = _text_job(T.lemmatize, needs_lexicons=True)
 
 
+def lemmatize_in_context(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored post's words as the lemmas they have in their sentence; the
+    tagger learns from the table of tagged tokens."""
+    from tidings.operators import tagging
+
+    weights = tagging.learn_tagger(src.read_table(spark, root, "tagged_tokens"))
+    return tagging.lemmatize_in_context(_posts_text(spark, root), weights, src.read_table(spark, root, "lemma_forms"))
+
+
 def correct_spelling(spark: SparkSession, root: str) -> DataFrame:
     """Correct rare words to frequent words one edit away, learned from the
     whole post store."""
