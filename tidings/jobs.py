@@ -17,6 +17,7 @@ from tidings.operators import records as R
 from tidings.operators import text as T
 from tidings.plans import activity as A
 from tidings.plans import clean as C
+from tidings.plans import influence
 from tidings.plans import store as S
 from tidings.plans import upserts as U
 from tidings.plans.parallel import spread
@@ -257,6 +258,11 @@ def reconcile_posts_store(spark: SparkSession, root: str) -> DataFrame:
     return A.reconcile_store(R.ingest_records(src.read_envelopes(spark, root)), src.read_store(spark, root))
 
 
+def rank_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Every account's influence, from who mentions whom."""
+    return influence.rank_accounts(R.ingest_records(src.read_envelopes(spark, root)))
+
+
 # --- lexicons ---------------------------------------------------------------
 
 
