@@ -350,3 +350,17 @@ def test_new_checkpoint_is_refused_by_a_written_output(spark, scratch):
     with pytest.raises(ValueError, match="another checkpoint"):
         start(f"{scratch}/new")
     assert _table(spark, f"{scratch}/posts").count() == 5
+
+
+def test_few_files_per_topic_and_a_large_one_is_spread(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    _drop_file(spark, _records(spark, 0, 400, topics=("Trend",) * 9 + ("Tweet.AAPL",)), f"{scratch}/in", "a")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        S.run_to_end(S.start_ingest(_stream(spark, f"{scratch}/in"), f"{scratch}/posts", f"{scratch}/ck",
+                                    trigger="available_now", files_per_topic=3))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    files = {t: len(glob.glob(f"{scratch}/posts/topic={t}/*.parquet")) for t in ("Trend", "Tweet.AAPL")}
+    assert 1 < files["Trend"] <= 3 and 1 <= files["Tweet.AAPL"] <= 3

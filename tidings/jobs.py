@@ -41,6 +41,15 @@ from tidings.streaming import jobs as stream
 BATCH_BYTES = 64 * 1024**3
 
 
+# Size of the files that a micro-batch writes, as far as its rows are spread evenly.
+FILE_BYTES = 256 * 1024**2
+
+
+def _files_per_topic(spark: SparkSession, root: str) -> int:
+    """Files for a batch that one topic fills; without this every task writes one for each topic."""
+    return max(1, -(-min(src.table_bytes(spark, root, "envelopes"), BATCH_BYTES) // FILE_BYTES))
+
+
 def _lexicons(spark: SparkSession, root: str) -> T.Lexicons:
     return T.Lexicons.from_tables(spark, root)
 
@@ -97,6 +106,7 @@ def _ingest(spark: SparkSession, root: str, job: str, raw_payload=False, steps=N
         lexicons=lexicons,
         raw_payload=raw_payload,
         trigger="available_now",
+        files_per_topic=_files_per_topic(spark, root),
     )
     stream.run_to_end(query)
     schema = POST_TABLE_SCHEMA

@@ -39,6 +39,12 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
         return os.path.isdir(local) or not path.endswith(".parquet")
 
 
+def table_bytes(spark: SparkSession, root: str, name: str) -> int:
+    """Size of a table's files, as the file system reports it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+
+
 def stream_table(
     spark: SparkSession,
     root: str,
