@@ -14,6 +14,9 @@ PAGES = {
     f"""<div id="cookie-notice"><p>We use cookies to make this page work better for all of our readers.</p></div>
     <ul><li><a href=x>One</a><li><a href=y>Two</a></ul><div><h2>Boats</h2><p>{BODY}</p><p>a&nbsp;b&lt;c&gt;
     {BODY}</p></div><form>Name <input><button>Send</button></form><aside>{BODY}</aside>""": f"Boats\n{BODY}\na b<c> {BODY}",
+    f"""<div class="page has-sidebar"><div class="sidebar"><p>{BODY}</p></div><div class="post-content">
+    <div class="entry-header"><h1>Fish</h1></div><p>Short line.</p><p>{BODY}</p><ul><li>One</li><li>Two</li></ul>
+    <p class="share-links">Share this page with all of your friends</p></div></div>""": f"Fish\nShort line.\n{BODY}\nOne\nTwo",
     "<p": "",
     "<!-- never closed <p>x</p>": "",
 }

@@ -38,6 +38,10 @@ _AROUND_NAMES = re.compile(
     r"|complementary|contentinfo|copyright|legal)(?:$|[\s_-])",
     re.I,
 )
+# Names that hold such a word but say something else: a page that has a sidebar, an article's title.
+_MISLEADING = re.compile(r"(?:^|(?<=\s))(?:(?:has|with|no)[_-]\S+|(?:article|entry|post|story|page)[_-]header)(?=\s|$)", re.I)
+# Names of the article on pages that don't tag it.
+_ARTICLE_NAMES = re.compile(r"(?:^|(?<=\s))(?:article|story|entry|post|main)[_-]?(?:body|content|text)?(?=\s|$)", re.I)
 
 # words, link density, the same of the block before and after, inside a part
 # that isn't the article, inside an article; and whether it is main text.
@@ -123,10 +127,11 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
                 continue
             around, article = (opened[-1][1], opened[-1][2]) if opened else (False, False)
             names = " ".join("".join(m) for m in _NAMES.findall(tag["rest"])) if tag["rest"] else ""
-            telling = name not in ("html", "body") and bool(names and _AROUND_NAMES.search(names))
+            inner = name not in ("html", "body")
+            telling = inner and bool(names and _AROUND_NAMES.search(_MISLEADING.sub("", names)))
             # An article's own header holds its title.
             part = name in _AROUND and not (name == "header" and article)
-            opened.append((name, around or part or telling, article or name in _ARTICLE))
+            opened.append((name, around or part or telling, article or name in _ARTICLE or inner and bool(_ARTICLE_NAMES.search(names))))
     read(page[at:])
     close_block()
     return blocks
