@@ -364,3 +364,29 @@ def test_few_files_per_topic_and_a_large_one_is_spread(spark, scratch):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     files = {t: len(glob.glob(f"{scratch}/posts/topic={t}/*.parquet")) for t in ("Trend", "Tweet.AAPL")}
     assert 1 < files["Trend"] <= 3 and 1 <= files["Tweet.AAPL"] <= 3
+
+
+def test_large_lexicon_is_joined_to_each_batch(spark, tables, scratch):
+    from tidings.operators.text import Lexicons
+    from tidings.sources.tables import stream_store
+
+    folder = f"{tables}/sf0.001"
+    read = {}
+    for name, limit in (("plan", 200_000), ("join", 1)):
+        lex = Lexicons.from_tables(spark, folder, max_literal_entries=limit)
+        for _ in range(2):  # a restart adds nothing
+            S.run_to_end(S.start_lemmatize(stream_store(spark, folder), f"{scratch}/{name}", f"{scratch}/ck-{name}", lex,
+                                           trigger="available_now"))
+        read[name] = sorted(map(str, S.lemmatized(spark, f"{scratch}/{name}", STORE_SCHEMA).select("doc_id", "text").collect()))
+    assert read["plan"] == read["join"] and len(read["join"]) > 100
+
+
+def test_second_backfill_adds_only_new_records(spark, scratch):
+    from tidings.jobs import ingest_topics_backfill
+
+    os.makedirs(f"{scratch}/envelopes.parquet")
+    _drop_file(spark, _records(spark, 0, 12, topics=("Trend",)), f"{scratch}/envelopes.parquet", "a")
+    assert ingest_topics_backfill(spark, scratch, f"{scratch}/run").count() == 12
+    _drop_file(spark, _records(spark, 8, 12, topics=("Trend",)), f"{scratch}/envelopes.parquet", "b")
+    for _ in range(2):
+        assert ingest_topics_backfill(spark, scratch, f"{scratch}/run").count() == 20

@@ -95,8 +95,8 @@ def tag_category(spark: SparkSession, root: str) -> DataFrame:
 # --- ingest -----------------------------------------------------------------
 
 
-def _ingest(spark: SparkSession, root: str, job: str, raw_payload=False, steps=None) -> DataFrame:
-    run = new_run_folder(spark, job)
+def _ingest(spark: SparkSession, root: str, job: str, raw_payload=False, steps=None, run: str | None = None) -> DataFrame:
+    run = run or new_run_folder(spark, job)
     lexicons = _lexicons(spark, root) if steps else None
     query = stream.start_ingest(
         src.stream_envelopes(spark, root, max_bytes_per_trigger=BATCH_BYTES),
@@ -122,14 +122,18 @@ def ingest_topics_stream(spark: SparkSession, root: str) -> DataFrame:
     return _ingest(spark, root, "ingest-stream")
 
 
-def ingest_topics_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Replay every available record once into the post table, then stop."""
-    return _ingest(spark, root, "ingest-backfill")
+def ingest_topics_backfill(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Replay every available record once into the post table, then stop.
+
+    ``run`` names the folder of the table and its checkpoint; another call with
+    the same one adds only new records. By default each call takes a fresh one.
+    """
+    return _ingest(spark, root, "ingest-backfill", run=run)
 
 
-def ingest_with_raw_payload(spark: SparkSession, root: str) -> DataFrame:
+def ingest_with_raw_payload(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """The backfill, plus the decoded payload of every record that is not a readable post."""
-    return _ingest(spark, root, "ingest-raw", raw_payload=True)
+    return _ingest(spark, root, "ingest-raw", raw_payload=True, run=run)
 
 
 def clean_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -375,7 +379,7 @@ def lemmatize_stream(spark: SparkSession, root: str) -> DataFrame:
         trigger="available_now",
     )
     stream.run_to_end(query)
-    return _read_back(spark, f"{run}/lemmas", STORE_SCHEMA, ["doc_id", "text"])
+    return stream.lemmatized(spark, f"{run}/lemmas", STORE_SCHEMA).select("doc_id", "text")
 
 
 # --- cleaning chains ----------------------------------------------------------

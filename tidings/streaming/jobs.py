@@ -12,14 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidings.operators import records as R
 from tidings.operators.text import Lexicons, lemmatize
 from tidings.plans.clean import DEFAULT_STEPS, clean
-from tidings.plans.upserts import write_change_set
+from tidings.plans.upserts import source_name, write_change_set
 from tidings.schema import ENVELOPE_COLUMNS, SUBSCRIBED_TOPICS
+from tidings.sinks import versions
 from tidings.sinks.documents import DocumentWriter
 from tidings.sinks.tables import files_per_topic as regroup_files
 from tidings.sinks.tables import start_files
@@ -144,9 +146,35 @@ def start_lemmatize(
     column: str = "text",
     trigger: str | None = None,
 ) -> StreamingQuery:
-    """Lemmatize stored posts as they arrive. With a lexicon small enough for a
-    literal lookup the step is stateless, so each micro-batch is independent."""
-    return start_files(lemmatize(store, column, lexicons=lexicons), checkpoint, None, trigger, output)
+    """Lemmatize stored posts as they arrive; read them with ``lemmatized``.
+
+    A lexicon small enough for the plan makes this a projection. A larger one is
+    joined to each micro-batch, which is written to a numbered folder once.
+    """
+    if lexicons.lemma_map() is not None:
+        return start_files(lemmatize(store, column, lexicons=lexicons), checkpoint, None, trigger, output)
+
+    batches = f"{output}/{source_name(checkpoint)}"
+
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        if not versions.version_complete(batch.sparkSession, batches, epoch_id):
+            lemmatize(batch, column, lexicons=lexicons).write.parquet(versions.new_attempt(batches, epoch_id))
+
+    writer = store.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    if trigger == "available_now":
+        writer = writer.trigger(availableNow=True)
+    elif trigger:
+        writer = writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
+def lemmatized(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
+    """What ``start_lemmatize`` has written to ``output``, whichever way it took."""
+    if versions.folder_exists(spark, f"{output}/_spark_metadata"):
+        return spark.read.schema(schema).parquet(output)
+    sources = [s for s in versions.subfolders(spark, output) if s.startswith("source-")]
+    paths = [p for s in sources for p in versions.complete_versions(spark, f"{output}/{s}").values()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 class StoreUpserts:
