@@ -71,7 +71,7 @@ LABELLED = (
     (40, 0.0, 30, 0.0, 35, 0.0, 1, 0, 0), (75, 0.0, 60, 0.0, 20, 0.0, 1, 0, 0), (25, 0.2, 4, 0.0, 30, 0.0, 1, 0, 0),
     (12, 0.0, 50, 0.0, 45, 0.0, 1, 1, 0), (35, 0.0, 40, 0.0, 50, 0.0, 1, 1, 0), (60, 0.0, 30, 0.0, 6, 0.0, 1, 1, 0),
     (3, 1.0, 70, 0.0, 2, 1.0, 1, 1, 0), (5, 0.0, 80, 0.0, 60, 0.0, 1, 1, 0), (22, 0.1, 5, 0.0, 4, 0.0, 1, 1, 0),
-)
+)
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:

@@ -104,11 +104,10 @@ def neighbour_links(prints: DataFrame, distance: int = 4) -> DataFrame:
     Any two fingerprints at most ``distance`` bits apart are joined by a path
     of links, and every link is at most ``distance`` bits long.
     """
-    near = _may_have_neighbours(prints, distance)
-    # An odd distance uses the ball of the next even one; the check of the
-    # distance then needs every pair's own link, so it is refused.
+    # Only with an even distance are all fingerprints of one value neighbours.
     if distance % 2:
         raise ValueError("distance must be even")
+    near = _may_have_neighbours(prints, distance)
     ball = near.select("fp", F.explode(F.expr(_literal(_flips(range(BITS), distance // 2)))).alias("flip"))
     same = Window.partitionBy("value").orderBy("fp")
     return (
