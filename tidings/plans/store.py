@@ -1,10 +1,9 @@
 """Post-store maintenance: removing retried inserts and merging new records.
 
 A stored document's record identity is (topic, partition, offset); legacy
-documents have no partition or offset and are never touched. Both jobs shuffle
-once on the identity. Deduplication aggregates with a map-side partial
-``min_by``, so even an identity holding a large share of all rows is combined
-before the exchange.
+documents have no partition or offset and are never touched. Identities are
+combined before they are shuffled, so even one that holds a large share of all
+rows doesn't gather in one task.
 """
 
 from __future__ import annotations
@@ -22,12 +21,13 @@ def _has_identity():
 def dedupe_store(store: DataFrame) -> DataFrame:
     """One document per identity, the smallest doc_id winning; legacy kept."""
     store = store.select(*STORE_COLUMNS)
-    legacy = store.where(~_has_identity())
-    keyed = store.where(_has_identity())
-    kept = keyed.groupBy(*IDENTITY).agg(
-        F.min_by(F.struct(*STORE_COLUMNS), F.col("doc_id")).alias("d")
-    )
-    return legacy.unionByName(kept.select("d.*"))
+    # Few identities repeat. They are found from their four columns alone, so
+    # whole documents are not shuffled to compare them.
+    keys = store.where(_has_identity()).select(*IDENTITY, "doc_id")
+    repeated = keys.groupBy(*IDENTITY).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    repeated = repeated.where("first <> last").drop("last")
+    retried = keys.join(repeated, list(IDENTITY)).where("doc_id <> first").select("doc_id")
+    return store.join(retried, "doc_id", "left_anti").select(*STORE_COLUMNS)
 
 
 def new_doc_id(topic="topic", partition="partition", offset="offset"):
