@@ -390,3 +390,17 @@ def test_second_backfill_adds_only_new_records(spark, scratch):
     _drop_file(spark, _records(spark, 8, 12, topics=("Trend",)), f"{scratch}/envelopes.parquet", "b")
     for _ in range(2):
         assert ingest_topics_backfill(spark, scratch, f"{scratch}/run").count() == 20
+    assert os.path.isdir(f"{scratch}/run/checkpoint") and not os.path.exists(f"{scratch}/run/checkpoint/state")
+
+
+def test_backfill_spreads_a_topic_and_keeps_to_its_checkpoint(spark, scratch):
+    from tidings.plans.backfill import read_backfill
+
+    os.makedirs(f"{scratch}/in")
+    _drop_file(spark, _records(spark, 0, 400, topics=("Trend", "Trend", "Trend", "Tweet.AAPL")), f"{scratch}/in", "a")
+    out = f"{scratch}/posts"
+    S.run_to_end(S.start_backfill(_stream(spark, f"{scratch}/in"), out, f"{scratch}/ck", files_per_topic=3))
+    assert 1 < len(glob.glob(f"{out}/v=0/*/topic=Trend/*.parquet")) <= 3
+    assert _sorted(read_backfill(spark, out)) == _sorted(R.ingest_records(spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{scratch}/in/a.parquet")))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        S.start_backfill(_stream(spark, f"{scratch}/in"), out, f"{scratch}/other")

@@ -20,6 +20,7 @@ from tidings.plans import clean as C
 from tidings.plans import influence
 from tidings.plans import store as S
 from tidings.plans import upserts as U
+from tidings.plans.backfill import read_backfill
 from tidings.plans.parallel import spread
 from tidings.schema import (
     ENVELOPE_COLUMNS,
@@ -95,8 +96,8 @@ def tag_category(spark: SparkSession, root: str) -> DataFrame:
 # --- ingest -----------------------------------------------------------------
 
 
-def _ingest(spark: SparkSession, root: str, job: str, raw_payload=False, steps=None, run: str | None = None) -> DataFrame:
-    run = run or new_run_folder(spark, job)
+def _ingest(spark: SparkSession, root: str, job: str, steps=None) -> DataFrame:
+    run = new_run_folder(spark, job)
     lexicons = _lexicons(spark, root) if steps else None
     query = stream.start_ingest(
         src.stream_envelopes(spark, root, max_bytes_per_trigger=BATCH_BYTES),
@@ -104,17 +105,24 @@ def _ingest(spark: SparkSession, root: str, job: str, raw_payload=False, steps=N
         f"{run}/checkpoint",
         steps=steps,
         lexicons=lexicons,
-        raw_payload=raw_payload,
         trigger="available_now",
         files_per_topic=_files_per_topic(spark, root),
     )
     stream.run_to_end(query)
-    schema = POST_TABLE_SCHEMA
-    columns = list(POST_TABLE_COLUMNS)
-    if raw_payload:
-        schema = StructType([*schema.fields, StructField("raw_value", StringType())])
-        columns.append("raw_value")
-    return _read_back(spark, f"{run}/posts", schema, columns)
+    return _read_back(spark, f"{run}/posts", POST_TABLE_SCHEMA, POST_TABLE_COLUMNS)
+
+
+def _backfill(spark: SparkSession, root: str, run: str, raw_payload: bool = False) -> DataFrame:
+    query = stream.start_backfill(
+        src.stream_envelopes(spark, root, max_bytes_per_trigger=BATCH_BYTES),
+        f"{run}/posts",
+        f"{run}/checkpoint",
+        raw_payload=raw_payload,
+        files_per_topic=_files_per_topic(spark, root),
+    )
+    stream.run_to_end(query)
+    extra = [StructField("raw_value", StringType())] if raw_payload else []
+    return read_backfill(spark, f"{run}/posts", StructType([*POST_TABLE_SCHEMA.fields, *extra]))
 
 
 def ingest_topics_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -128,12 +136,12 @@ def ingest_topics_backfill(spark: SparkSession, root: str, run: str | None = Non
     ``run`` names the folder of the table and its checkpoint; another call with
     the same one adds only new records. By default each call takes a fresh one.
     """
-    return _ingest(spark, root, "ingest-backfill", run=run)
+    return _backfill(spark, root, run or new_run_folder(spark, "ingest-backfill"))
 
 
 def ingest_with_raw_payload(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """The backfill, plus the decoded payload of every record that is not a readable post."""
-    return _ingest(spark, root, "ingest-raw", raw_payload=True, run=run)
+    return _backfill(spark, root, run or new_run_folder(spark, "ingest-raw"), raw_payload=True)
 
 
 def clean_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ fresh folder and never replace an existing one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -73,19 +73,23 @@ def stream_writer(
     return writer
 
 
-def start_files(
-    df: DataFrame, checkpoint: str, partition_by: str | None, trigger: str | None, output: str
-) -> StreamingQuery:
-    """Start ``stream_writer`` into the folder ``output``.
+def refuse_new_checkpoint(spark: SparkSession, written: str, output: str, checkpoint: str) -> None:
+    """Raise if ``written`` shows that ``output`` belongs to another checkpoint.
 
-    The folder's commit log knows batches by number only. A new checkpoint
-    numbers its batches from 0 again, so what it reads would pass for written;
-    such a start is refused.
+    What is written is known by batch number only. A new checkpoint numbers its
+    batches from 0 again, so what it reads would pass for written.
     """
-    spark = df.sparkSession
-    if folder_exists(spark, f"{output}/_spark_metadata") and not folder_exists(spark, f"{checkpoint}/offsets"):
+    if folder_exists(spark, written) and not folder_exists(spark, f"{checkpoint}/offsets"):
         raise ValueError(
             f"{output} was written under another checkpoint; go on with that one or give the new one a folder of its own"
         )
+
+
+def start_files(
+    df: DataFrame, checkpoint: str, partition_by: str | None, trigger: str | None, output: str
+) -> StreamingQuery:
+    """Start ``stream_writer`` into the folder ``output``, which no other checkpoint may have written to."""
+    spark = df.sparkSession
+    refuse_new_checkpoint(spark, f"{output}/_spark_metadata", output, checkpoint)
     use_disk_state(spark)
     return stream_writer(df, checkpoint, partition_by, trigger).start(output)

@@ -68,4 +68,6 @@ def version_complete(spark: SparkSession, root: str, number: int) -> bool:
 
 
 def new_attempt(root: str, number: int) -> str:
-    return f"{root.rstrip('/')}/v={number}/attempt-{uuid.uuid4().hex}"
+    """A new folder for ``number``; named like a partition, so that partitioned
+    attempts of several numbers can be read together."""
+    return f"{root.rstrip('/')}/v={number}/attempt={uuid.uuid4().hex}"

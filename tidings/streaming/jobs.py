@@ -10,7 +10,7 @@ pre-epoch record times are valid data here.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,13 +18,26 @@ from pyspark.sql.types import StructType
 
 from tidings.operators import records as R
 from tidings.operators.text import Lexicons, lemmatize
+from tidings.plans.backfill import store_new_posts
 from tidings.plans.clean import DEFAULT_STEPS, clean
 from tidings.plans.upserts import source_name, write_change_set
 from tidings.schema import ENVELOPE_COLUMNS, SUBSCRIBED_TOPICS
 from tidings.sinks import versions
 from tidings.sinks.documents import DocumentWriter
 from tidings.sinks.tables import files_per_topic as regroup_files
-from tidings.sinks.tables import start_files
+from tidings.sinks.tables import refuse_new_checkpoint, start_files
+
+
+def _start_batches(
+    df: DataFrame, checkpoint: str, write: Callable[[DataFrame, int], None], trigger: str | None
+) -> StreamingQuery:
+    """Hand each micro-batch and its number to ``write``."""
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if trigger == "available_now":
+        writer = writer.trigger(availableNow=True)
+    elif trigger:
+        writer = writer.trigger(processingTime=trigger)
+    return writer.start()
 
 
 def start_ingest(
@@ -61,6 +74,27 @@ def start_ingest(
     return start_files(posts, checkpoint, "topic", trigger, output)
 
 
+def start_backfill(
+    records: DataFrame,
+    output: str,
+    checkpoint: str,
+    topics: Iterable[str] = SUBSCRIBED_TOPICS,
+    raw_payload: bool = False,
+    files_per_topic: int = 1,
+) -> StreamingQuery:
+    """Load all available records into a post table, then stop; another start adds only new ones.
+
+    The rows are those of ``start_ingest``. Identities are looked up in the table
+    itself instead of a state store. Read it with ``tidings.plans.backfill.read_backfill``.
+    """
+    refuse_new_checkpoint(records.sparkSession, f"{output}/v=0", output, checkpoint)
+
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        store_new_posts(batch, output, epoch_id, topics, raw_payload, files_per_topic)
+
+    return _start_batches(records, checkpoint, write_batch, "available_now")
+
+
 def start_clean_ingest(records, output, checkpoint, lexicons, trigger=None, steps=DEFAULT_STEPS):
     """``start_ingest`` with the default cleaning chain before the sink."""
     return start_ingest(records, output, checkpoint, steps=steps, lexicons=lexicons, trigger=trigger)
@@ -130,12 +164,7 @@ def start_documents(
         if output is None:
             raise ValueError("give an output folder or a document-store client factory")
         return start_files(docs, checkpoint, "topic", trigger, output)
-    writer = docs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(DocumentWriter(client_factory))
-    if trigger == "available_now":
-        writer = writer.trigger(availableNow=True)
-    elif trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    return _start_batches(docs, checkpoint, DocumentWriter(client_factory), trigger)
 
 
 def start_lemmatize(
@@ -160,12 +189,7 @@ def start_lemmatize(
         if not versions.version_complete(batch.sparkSession, batches, epoch_id):
             lemmatize(batch, column, lexicons=lexicons).write.parquet(versions.new_attempt(batches, epoch_id))
 
-    writer = store.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    if trigger == "available_now":
-        writer = writer.trigger(availableNow=True)
-    elif trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    return _start_batches(store, checkpoint, write_batch, trigger)
 
 
 def lemmatized(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
@@ -200,14 +224,7 @@ def start_store_upserts(
     """Upsert each micro-batch of records into the post store kept at ``store_root``.
     Read it with ``tidings.plans.upserts.current_store``; compact it with
     ``compact_store``."""
-    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        StoreUpserts(store_root, topics, source=checkpoint)
-    )
-    if trigger == "available_now":
-        writer = writer.trigger(availableNow=True)
-    elif trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    return _start_batches(records, checkpoint, StoreUpserts(store_root, topics, source=checkpoint), trigger)
 
 
 def run_to_end(query: StreamingQuery) -> None:
