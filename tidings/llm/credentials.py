@@ -62,9 +62,7 @@ def linked_spans(text: str, taken: list[tuple[int, int, str]], scope: int = SCOP
     An access key of ``taken`` counts as an identifier too. Spans that overlap
     ``taken`` are left out.
     """
-    if not ("=" in text or ":" in text):
-        return []
-    identifiers = [m.span() for m in _IDENTIFIER.finditer(text)]
+    identifiers = [m.span() for m in _IDENTIFIER.finditer(text)] if "=" in text or ":" in text else []
     access = [s[:2] for s in taken if s[2] == "access"]
     if not identifiers and not access:
         return []
