@@ -30,7 +30,8 @@ _IDENTIFIER = re.compile(
     r"""(?ia:\b(?:user(?:name)?|login|client_?id|account|access_?key(?:_?id)?)\b)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._+-]{3,64}"""
 )
 _ENDPOINT = re.compile(r"(?ia:\b(?:https?|ftp|ssh|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[A-Za-z0-9.:@_-]+|\b(?:host|server|endpoint)\b[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9.-]{4,})")
-_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[^A-Z]{0,80}[A-Z])[A-Za-z0-9+/_=-]{16,80}(?![A-Za-z0-9+/_=-])")
+_RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+")
+_LETTER, _DIGIT = re.compile(r"[A-Za-z]"), re.compile(r"[0-9]")
 SCOPE = 300  # characters between the parts of a credential
 
 
@@ -38,6 +39,11 @@ def _entropy(value: str) -> float:
     return -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
 
 
+def _random(value: str) -> bool:
+    """Whether a run of characters looks like a key: letters and digits, with little repetition."""
+    return bool(_LETTER.search(value) and _DIGIT.search(value)) and _entropy(value) >= 3.5
+
+
 def base_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of secrets that their form gives away, sorted."""
     found = []
@@ -67,8 +73,7 @@ def linked_spans(text: str, taken: list[tuple[int, int, str]], scope: int = SCOP
     if not identifiers and not access:
         return []
     known = sorted(s for s, _ in [*identifiers, *access])
-    secrets = [m.span() for m in _RANDOM.finditer(text) if _entropy(m[0]) >= 3.5]
-    secrets = [s for s in secrets if _near(known, *s, scope)]
+    secrets = [m.span() for m in _RUN.finditer(text) if _near(known, *m.span(), scope) and _random(m[0])]
     strong = sorted([s for s, _ in secrets] + [s[0] for s in taken if s[2] != "access"])
     parts = [(*s, "secret") for s in secrets]
     parts += [(*s, "identifier") for s in identifiers if _near(strong, *s, scope)]
