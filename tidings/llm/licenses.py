@@ -1,9 +1,10 @@
 """License notices in documents, found by matching marked-up templates.
 
 A template is wording with markup: ``<<optional>>...<<end>>`` may be left out,
-and ``<<any 3>>`` stands for up to three words of any kind. It is compiled into
-an automaton over words; a notice is accepted where all its mandatory wording
-stands exactly, in order. Case, punctuation and line breaks don't matter.
+``<<any 3>>`` stands for up to three words of any kind, and ``<<one of a b>>``
+for one of the listed words. It is compiled into an automaton over words; a
+notice is accepted where all its mandatory wording stands exactly, in order.
+Case, punctuation and line breaks don't matter.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidings.llm.license_templates import SHORT, long_texts
+
 # Short phrases that name a license family.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -23,21 +26,25 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Own wording of common notices.
+# Own wording of common notices, and short license texts and headers.
 TEMPLATES = {
     "gpl-notice": "<<optional>>this <<any 3>> is<<end>> licensed under the gnu <<optional>>lesser<<end>> general public license"
     " <<optional>>version <<any 1>><<end>> <<optional>>or any later version<<end>>",
     "apache-2.0-notice": "licensed under the apache license version 2 0 <<optional>>the license<<end>>",
     "cc-by-notice": "licensed under <<optional>>a<<end>> <<optional>>creative commons<<end>> cc by <<optional>>4 0<<end>>",
     "cc-by-nc-notice": "licensed under <<optional>>a<<end>> <<optional>>creative commons<<end>> cc by nc <<optional>>4 0<<end>>",
-    "mit-notice": "<<optional>>this <<any 3>> is<<end>> released under the <<optional>>terms of the<<end>> mit license",
+    "mit-notice": "<<optional>>this <<any 3>> is<<end>> <<one of released licensed distributed>> under the <<optional>>terms of the<<end>> mit license",
     "all-rights-reserved": "<<optional>>copyright <<any 6>><<end>> all rights reserved",
+    **SHORT,
 }
 
 _TO_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
 )
 
+# Punctuation beyond ASCII, which words_of keeps in words.
+_TYPOGRAPHIC = re.compile("[\u00a0\u00ab\u00bb\u2010-\u2027]")
+
 
 def words_of(text: str | None) -> list[bytes]:
     """Lower-cased words: runs of letters, digits and characters beyond ASCII."""
@@ -87,6 +94,11 @@ def compile_template(template: str) -> Automaton:
                 free[state].append(len(steps) - 1)
             longest += most
             runs.append(([], longest))
+        elif markup.startswith("one of "):
+            steps[-1] += [(word, len(steps)) for word in words_of(markup[7:])]
+            grow()
+            longest += 1
+            runs.append(([], longest))
         for word in words_of(plain):
             steps[-1].append((word, len(steps)))
             grow()
@@ -136,10 +148,15 @@ def phrase_places(joined: bytes, phrase: bytes) -> list[int]:
 
 def scan_text(text: str | None, automata: dict[str, Automaton], phrases: dict[str, str]) -> dict:
     words = words_of(text)
+    n_words = len(words)
     joined = b" " + b" ".join(words) + b" "
     places = {phrase: phrase_places(joined, phrase.encode()) for phrase in phrases}
     starts = [p for found in places.values() for p in found]
     base = {phrases[phrase] for phrase, found in places.items() if found}
+    plain, changed = _TYPOGRAPHIC.subn(" ", text or "")
+    if changed:
+        words = words_of(plain)
+        joined = b" " + b" ".join(words) + b" "
     notices = {
         label
         for label, automaton in automata.items()
@@ -150,7 +167,7 @@ def scan_text(text: str | None, automata: dict[str, Automaton], phrases: dict[st
         )
     }
     return {
-        "n_words": len(words),
+        "n_words": n_words,
         "n_base": len(starts),
         "first_word": min(starts, default=None),
         "last_word": max(starts, default=None),
@@ -168,7 +185,8 @@ def scan_licenses(text: Column, templates: dict[str, str] | None = None, phrases
     accepted templates too) and score: 1 if a template is accepted, 0.5 for a
     phrase alone, else 0. Null counts as empty.
     """
-    automata = {label: compile_template(t) for label, t in (TEMPLATES if templates is None else templates).items()}
+    known_templates = TEMPLATES | long_texts() if templates is None else templates
+    automata = {label: compile_template(t) for label, t in known_templates.items()}
     known = PHRASES if phrases is None else phrases
     schema = (
         "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
