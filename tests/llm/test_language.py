@@ -1,9 +1,11 @@
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.odd_rows import odd_documents
+from tidings.llm import language
 from tidings.llm.language import PAD, LanguageModel, _gradients, learn_languages, position_probabilities, predict_language, train
 
 SYLLABLES = {"xa": ["ko", "tu", "mi", "ra"], "xb": ["schl", "ung", "ein", "ach"], "xc": ["ção", "lhe", "gua", "oso"]}
@@ -29,6 +31,13 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert docs.select(predict_language(none, F.col("text")).alias("p")).where("p.language <> 'und'").count() == 0
 
 
+def test_copies_count_once_in_the_sample(spark, monkeypatch):
+    rows = [(text(random.Random(k), "xa", 20), "xa") for k in range(40)]
+    rows += [(text(random.Random(k), "xb", 20), "xb") for k in range(3)] * 2000
+    monkeypatch.setattr(language, "train", lambda excerpts, labels: Counter(labels))
+    assert learn_languages(spark.createDataFrame(rows, "text string, lang string"), excerpts=3) == {"xa": 120, "xb": 9}
+
+
 def test_gradients_equal_differences():
     model = train([b"abcd efgh", b"1234 5678"], ["a", "b"], steps=3)
     windows = np.random.default_rng(0).integers(0, 256, (6, 7))

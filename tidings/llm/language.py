@@ -218,21 +218,22 @@ def predict_language(model: LanguageModel, text: Column) -> Column:
 def learn_languages(
     labelled: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 500, excerpts: int = 3
 ) -> LanguageModel:
-    """Train on a bounded sample: about ``per_language`` rows of each language.
+    """Train on a bounded sample: about ``per_language`` texts of each language.
 
-    Rows are chosen by a hash of their text, and each gives ``excerpts`` pieces
-    of up to 256 characters from hashed places in its whole text. Rows without
+    Texts are chosen by their hash, copies count once, and each gives ``excerpts``
+    pieces of up to 256 characters from hashed places in the whole text. Rows without
     a text or a label are not used; a table without any gives a model that
     knows no language.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         "text is not null and lang is not null and lang <> ''"
     )
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = rows.withColumn("hash", F.xxhash64("text", F.lit(7)))
+    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct("hash").alias("n")).collect()}
     if not counts:
         return train([], [])
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, 1.2 * per_language / n))])
-    hashed = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_000)) / 1_000_000
+    hashed = F.pmod("hash", F.lit(1 << 53)) / (1 << 53)
     pieces = F.transform(
         F.sequence(F.lit(1), F.lit(excerpts)),
         lambda i: F.substring(
@@ -241,7 +242,8 @@ def learn_languages(
     )
     sample = (
         rows.where(hashed < F.try_element_at(share, F.col("lang")))
-        .select("lang", pieces.alias("pieces"))
+        .select("lang", "hash", pieces.alias("pieces"))
+        .distinct()
         .limit(2 * per_language * len(counts))
         .collect()
     )
