@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm.credentials import KINDS as SECRET_KINDS
 from tidings.llm.credentials import find_secrets
 from tidings.llm.decontamination import find_benchmark_passages
+from tidings.llm.fill_in_middle import fill_in_middle, original_text
 from tidings.llm.language import learn_languages, predict_language
 from tidings.llm.licenses import scan_licenses
 from tidings.llm.main_text import extract_main_text
@@ -16,6 +19,7 @@ from tidings.llm.near_duplicates import near_duplicates
 from tidings.llm.personal_data import KINDS as PERSONAL_KINDS
 from tidings.llm.personal_data import find_personal_data
 from tidings.llm.quality import COUNTS, rate_quality
+from tidings.llm.token_counts import count_tokens
 from tidings.llm.url_filter import Rule, filter_urls
 from tidings.sources.tables import read_table
 
@@ -28,6 +32,9 @@ CRAWL_RULES: list[Rule] = [
     ("net", "/fr/", "block"),
 ]
 
+# Tokens of a training sequence; longer documents have to be cut.
+CONTEXT_TOKENS = 1024
+
 # Target weights of the training mix; sources and domains count alike.
 MIX_WEIGHTS = {"language": {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1, "*": 0.05}}
 
@@ -124,3 +131,28 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = learn_languages(documents.where(~held_out))
     found = documents.select("doc_id", held_out.alias("held_out"), predict_language(model, F.col("text")).alias("p"))
     return found.select("doc_id", "held_out", F.col("p.language").alias("lang_pred"), "p.score")
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """How many tokens every document has, and whether they fit one training sequence.
+
+    ``tokenizer`` is the path of a tokenizer file, by default the one for English
+    in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        counted = count_tokens(read_table(spark, folder, "documents"), file.read())
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged to fill in its middle, with hashes of the new and the restored text."""
+    moved = fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return moved.select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(original_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
