@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidings.operators.offsets import first_deliveries
 from tidings.schema import (
     IDENTITY,
     POST_FIELDS,
@@ -48,8 +49,10 @@ def subscribed(records: DataFrame, topics: Iterable[str] = SUBSCRIBED_TOPICS) ->
 
 def dedupe_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset). Copies of an identity are equal
-    rows, so any copy may be kept. On a stream the seen identities (not whole
-    rows) are kept in the state store, which makes replays idempotent."""
+    rows, so any copy may be kept. A stream remembers the ranges of offsets it
+    has seen, so what is delivered again adds nothing."""
+    if records.isStreaming:
+        return first_deliveries(records)
     return records.dropDuplicates(list(IDENTITY))
 
 
