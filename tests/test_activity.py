@@ -20,6 +20,8 @@ def rows(values):
     [
         (jobs.hourly_topic_activity, activity_sql.HOURLY_ACTIVITY_SQL),
         (jobs.track_user_profiles, activity_sql.USER_PROFILES_SQL),
+        (jobs.author_sessions, activity_sql.AUTHOR_SESSIONS_SQL),
+        (jobs.find_lost_records, activity_sql.LOST_RECORDS_SQL),
         (jobs.reconcile_posts_store, activity_sql.RECONCILE_STORE_SQL),
     ],
 )

@@ -15,10 +15,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidings.operators import lexicons as X
 from tidings.operators import records as R
 from tidings.operators import text as T
+from tidings.operators.offsets import lost_ranges
 from tidings.plans import activity as A
 from tidings.plans import clean as C
 from tidings.plans import influence
 from tidings.plans import store as S
+from tidings.plans import summaries as M
 from tidings.plans import upserts as U
 from tidings.plans.backfill import read_backfill
 from tidings.plans.parallel import spread
@@ -158,6 +160,7 @@ def quarantine_malformed_payloads(spark: SparkSession, root: str) -> DataFrame:
         f"{run}/posts",
         f"{run}/posts-checkpoint",
         trigger="available_now",
+        files_per_topic=_files_per_topic(spark, root),
     )
     stream.run_to_end(posts)
     query = stream.start_quarantine(
@@ -165,6 +168,7 @@ def quarantine_malformed_payloads(spark: SparkSession, root: str) -> DataFrame:
         f"{run}/quarantine",
         f"{run}/checkpoint",
         trigger="available_now",
+        files_per_topic=_files_per_topic(spark, root),
     )
     stream.run_to_end(query)
     columns = ["topic", "partition", "offset", "value", "timestamp"]
@@ -194,6 +198,7 @@ def topic_routing(spark: SparkSession, root: str) -> DataFrame:
         f"{run}/topics",
         f"{run}/checkpoint",
         trigger="available_now",
+        files_per_topic=_files_per_topic(spark, root),
     )
     stream.run_to_end(query)
     return _read_back(spark, f"{run}/topics", ENVELOPE_SCHEMA, ENVELOPE_COLUMNS)
@@ -207,6 +212,7 @@ def document_sink(spark: SparkSession, root: str) -> DataFrame:
         f"{run}/checkpoint",
         output=f"{run}/collections",
         trigger="available_now",
+        files_per_topic=_files_per_topic(spark, root),
     )
     stream.run_to_end(query)
     schema = StructType(
@@ -253,26 +259,42 @@ def trending_words(spark: SparkSession, root: str) -> DataFrame:
     return A.trending_words(C.clean(posts, _lexicons(spark, root), C.DEFAULT_STEPS))
 
 
-def _summary(spark: SparkSession, root: str, job: str, summarize) -> DataFrame:
-    """Stream the records into a post table and write what it comes to as a table.
+def _summary(spark: SparkSession, root: str, job: str, summary: M.Summary, run: str | None) -> DataFrame:
+    """Stream the records into a summary, and write the table it comes to."""
+    run = run or new_run_folder(spark, job)
+    records = src.stream_envelopes(spark, root, max_bytes_per_trigger=BATCH_BYTES)
+    query = stream.start_summary(records, f"{run}/summary", f"{run}/checkpoint", summary, trigger="available_now")
+    stream.run_to_end(query)
+    found = M.read_summary(spark, f"{run}/summary", summary)
+    if found is None:  # no files yet
+        found = summary.of(R.ingest_records(spark.createDataFrame([], ENVELOPE_SCHEMA)))
+    out = new_run_folder(spark, job)
+    found.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def hourly_topic_activity(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Posts, distinct authors and engagement of each topic, hour by hour.
 
-    The counts are taken from the table, so late records, restarts and the order
-    of arrival make no difference to them.
+    ``run`` names the folder of the counts and their checkpoint; another call with
+    the same one adds only new records. By default each call takes a fresh one.
     """
-    posts = _ingest(spark, root, job)
-    out = f"{new_run_folder(spark, job)}/summary"
-    summarize(posts).write.parquet(out)
-    return spark.read.parquet(out)
+    return _summary(spark, root, "hourly-activity", M.HourlyActivity(), run)
+
+
+def track_user_profiles(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """The current profile of every posting account; ``run`` as for ``hourly_topic_activity``."""
+    return _summary(spark, root, "user-profiles", M.UserProfiles(), run)
 
 
-def hourly_topic_activity(spark: SparkSession, root: str) -> DataFrame:
-    """Posts, distinct authors and engagement of each topic, hour by hour."""
-    return _summary(spark, root, "hourly-activity", A.hourly_activity)
+def author_sessions(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Each account's sessions of continuous posting; ``run`` as for ``hourly_topic_activity``."""
+    return _summary(spark, root, "author-sessions", M.AuthorSessions(), run)
 
 
-def track_user_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """The current profile of every posting account."""
-    return _summary(spark, root, "user-profiles", A.user_profiles)
+def find_lost_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every range of offsets that the subscribed topics lack, to fetch those records again."""
+    return lost_ranges(R.subscribed(src.read_envelopes(spark, root)))
 
 
 def reconcile_posts_store(spark: SparkSession, root: str) -> DataFrame:

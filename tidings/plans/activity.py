@@ -1,5 +1,5 @@
-"""What happens on the topics: trending words, hourly activity, accounts, and
-whether the post store holds what the topics delivered.
+"""What happens on the topics: trending words, and whether the post store holds
+what the topics delivered.
 
 All take posts as ``tidings.operators.records.ingest_records`` gives them, one
 row per record identity. Each is one aggregation that combines rows before they
@@ -12,51 +12,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.text import tokens
+from tidings.functions.times import utc_date
 from tidings.schema import IDENTITY, POST_FIELDS
 
-ENGAGEMENT = ("favorite_count", "quote_count", "reply_count", "retweet_count")
-PROFILE = ("user_name", "user_favourites_count", "user_followers_count", "user_friends_count", "user_statuses_count")
-
 
 def trending_words(cleaned: DataFrame, places: int = 10) -> DataFrame:
     """The words that most posts of a topic use on a day: (topic, day, rank, word, posts).
 
     A post counts once however often it repeats a word; ties go to the smaller word.
     """
-    words = cleaned.select("topic", F.to_date("timestamp").alias("day"), F.explode(F.array_distinct(tokens("text"))).alias("word"))
+    words = cleaned.select("topic", utc_date("timestamp").alias("day"), F.explode(F.array_distinct(tokens("text"))).alias("word"))
     counted = words.groupBy("topic", "day", "word").agg(F.count("*").alias("posts"))
     order = Window.partitionBy("topic", "day").orderBy(F.desc("posts"), "word")
     ranked = counted.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= places)
     return ranked.select("topic", "day", "rank", "word", "posts")
 
 
-def hourly_activity(posts: DataFrame) -> DataFrame:
-    """Posts, distinct authors and engagement of each topic and hour with a record."""
-    engagement = sum((F.coalesce(F.col(c).cast("long"), F.lit(0)) for c in ENGAGEMENT), F.lit(0).cast("long"))
-    hours = posts.select(
-        "topic", F.date_trunc("hour", "timestamp").alias("hour"), "user_screen_name", engagement.alias("engagement")
-    )
-    # By author first: the second step then counts authors instead of collecting them.
-    by_author = hours.groupBy("topic", "hour", "user_screen_name").agg(
-        F.count("*").alias("posts"), F.sum("engagement").alias("engagement")
-    )
-    return by_author.groupBy("topic", "hour").agg(
-        F.sum("posts").alias("posts"), F.count("user_screen_name").alias("authors"), F.sum("engagement").alias("engagement")
-    )
-
-
-def user_profiles(posts: DataFrame) -> DataFrame:
-    """One row per account with what its latest record says of it.
-
-    The latest record has the greatest time, then topic, partition and offset.
-    """
-    latest = F.max_by(F.struct(*PROFILE), F.struct("timestamp", *IDENTITY)).alias("latest")
-    profiles = posts.where("user_screen_name is not null").groupBy("user_screen_name")
-    return profiles.agg(
-        latest, F.count("*").alias("posts"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
-    ).select("user_screen_name", "latest.*", "posts", "first_seen", "last_seen")
-
-
 def reconcile_store(posts: DataFrame, store: DataFrame) -> DataFrame:
     """Identities that the store doesn't hold exactly once with the right content.
 

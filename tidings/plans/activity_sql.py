@@ -1,6 +1,7 @@
 """The topic activity jobs stated in DuckDB SQL, for tests."""
 
 from tidings.operators.records_sql import INGEST_POSTS_SQL
+from tidings.schema import SUBSCRIBED_TOPICS
 
 HOURLY_ACTIVITY_SQL = f"""
 WITH posts AS ({INGEST_POSTS_SQL})
@@ -25,6 +26,32 @@ SELECT user_screen_name, user_name, user_favourites_count, user_followers_count,
 FROM ordered WHERE place = 1
 """
 
+AUTHOR_SESSIONS_SQL = f"""
+WITH posts AS ({INGEST_POSTS_SQL}), paused AS (
+  SELECT user_screen_name, topic, timestamp, row_number() OVER w AS place,
+         coalesce(timestamp - lag(timestamp) OVER w >= INTERVAL 30 MINUTE, true) AS starts
+  FROM posts WHERE user_screen_name IS NOT NULL
+  WINDOW w AS (PARTITION BY user_screen_name ORDER BY timestamp, topic, partition, "offset")
+), numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY user_screen_name ORDER BY place) AS session FROM paused
+)
+SELECT user_screen_name, min(timestamp) AS started, max(timestamp) AS ended, count(*) AS posts, count(DISTINCT topic) AS topics
+FROM numbered GROUP BY user_screen_name, session
+"""
+
+LOST_RECORDS_SQL = f"""
+WITH present AS (
+  SELECT DISTINCT topic, partition, "offset", timestamp FROM envelopes
+  WHERE topic IN ({", ".join(f"'{t}'" for t in SUBSCRIBED_TOPICS)})
+), paired AS (
+  SELECT *, lead("offset") OVER w AS next, lead(timestamp) OVER w AS until
+  FROM present WINDOW w AS (PARTITION BY topic, partition ORDER BY "offset")
+)
+SELECT topic, partition, "offset" + 1 AS first_offset, next - 1 AS last_offset, next - "offset" - 1 AS records,
+       timestamp AS since, until
+FROM paired WHERE next > "offset" + 1
+"""
+
 _FIELDS = (
     "created_at user_name user_screen_name user_favourites_count user_followers_count user_friends_count"
     " user_statuses_count favorite_count quote_count reply_count retweet_count text timestamp"

@@ -56,6 +56,8 @@ def statements() -> dict[str, str]:
             "ingest_topics_stream": records_sql.INGEST_POSTS_SQL,
             "hourly_topic_activity": activity_sql.HOURLY_ACTIVITY_SQL,
             "track_user_profiles": activity_sql.USER_PROFILES_SQL,
+            "author_sessions": activity_sql.AUTHOR_SESSIONS_SQL,
+            "find_lost_records": activity_sql.LOST_RECORDS_SQL,
             "reconcile_posts_store": activity_sql.RECONCILE_STORE_SQL,
             "dedupe_posts_store": records_sql.DEDUPE_STORE_SQL,
             "upsert_posts_store": records_sql.UPSERT_STORE_SQL,

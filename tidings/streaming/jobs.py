@@ -2,8 +2,8 @@
 
 Every job is one query with a checkpoint. Restarting a stopped query resumes
 from its checkpoint: the file sink's commit log keeps a replayed batch from
-being written twice, and identity deduplication keeps its seen identities in
-the state store, so records delivered twice are stored once. Nothing is
+being written twice, and the state store keeps the ranges of offsets seen so
+far, so records delivered twice are stored once. Nothing is
 dropped for lateness: no watermark is involved, since late and even
 pre-epoch record times are valid data here.
 """
@@ -20,11 +20,13 @@ from tidings.operators import records as R
 from tidings.operators.text import Lexicons, lemmatize
 from tidings.plans.backfill import store_new_posts
 from tidings.plans.clean import DEFAULT_STEPS, clean
+from tidings.plans.summaries import Summary, add_batch
 from tidings.plans.upserts import source_name, write_change_set
 from tidings.schema import ENVELOPE_COLUMNS, SUBSCRIBED_TOPICS
 from tidings.sinks import versions
 from tidings.sinks.documents import DocumentWriter
 from tidings.sinks.tables import files_per_topic as regroup_files
+from tidings.session import use_disk_state
 from tidings.sinks.tables import refuse_new_checkpoint, start_files
 
 
@@ -57,7 +59,7 @@ def start_ingest(
     ``steps`` (e.g. ``DEFAULT_STEPS``) cleans the text before it is stored;
     ``raw_payload`` adds ``raw_value`` for records that are not a readable post.
 
-    ``dedupe`` keeps every seen identity in the state store so that records
+    ``dedupe`` keeps the ranges of seen offsets in the state store so that records
     delivered twice (replayed exports) are stored once. A Kafka source under one
     checkpoint delivers each offset once and the file sink ignores a replayed
     batch, so ``dedupe=False`` is safe there and keeps the query stateless.
@@ -118,11 +120,15 @@ def start_routing(
     checkpoint: str,
     topics: Iterable[str] = SUBSCRIBED_TOPICS,
     trigger: str | None = None,
+    files_per_topic: int | None = None,
 ) -> StreamingQuery:
     """One query routes each subscribed topic to its own folder, ``topic=<name>``;
     other topics are filtered at the source and get no folder. Each identity is
     written once."""
+    topics = tuple(topics)
     raw = R.dedupe_records(R.subscribed(records, topics).select(*ENVELOPE_COLUMNS))
+    if files_per_topic:
+        raw = regroup_files(raw, files_per_topic, len(topics))
     return start_files(raw, checkpoint, "topic", trigger, output)
 
 
@@ -132,9 +138,14 @@ def start_quarantine(
     checkpoint: str,
     topics: Iterable[str] = SUBSCRIBED_TOPICS,
     trigger: str | None = None,
+    files_per_topic: int | None = None,
 ) -> StreamingQuery:
     """Set aside records whose payload is not a readable post, in their own table."""
-    return start_files(R.quarantine(records, topics), checkpoint, "topic", trigger, output)
+    topics = tuple(topics)
+    bad = R.quarantine(records, topics)
+    if files_per_topic:
+        bad = regroup_files(bad, files_per_topic, len(topics))
+    return start_files(bad, checkpoint, "topic", trigger, output)
 
 
 def document_rows(records: DataFrame, topics: Iterable[str] = SUBSCRIBED_TOPICS) -> DataFrame:
@@ -152,6 +163,7 @@ def start_documents(
     client_factory=None,
     topics: Iterable[str] = SUBSCRIBED_TOPICS,
     trigger: str | None = None,
+    files_per_topic: int | None = None,
 ) -> StreamingQuery:
     """Store each post as a document in its topic's collection.
 
@@ -159,14 +171,38 @@ def start_documents(
     identity; otherwise each collection is the folder ``topic=<name>`` of a
     table at ``output``.
     """
+    topics = tuple(topics)
     docs = document_rows(records, topics)
     if client_factory is None:
         if output is None:
             raise ValueError("give an output folder or a document-store client factory")
+        if files_per_topic:
+            docs = regroup_files(docs, files_per_topic, len(topics))
         return start_files(docs, checkpoint, "topic", trigger, output)
     return _start_batches(docs, checkpoint, DocumentWriter(client_factory), trigger)
 
 
+def start_summary(
+    records: DataFrame,
+    output: str,
+    checkpoint: str,
+    summary: Summary,
+    topics: Iterable[str] = SUBSCRIBED_TOPICS,
+    trigger: str | None = None,
+) -> StreamingQuery:
+    """Keep a summary of the subscribed topics' posts up to date as they arrive.
+
+    Each micro-batch adds its partial results; late and repeated records count
+    as in ``start_ingest``. Read it with ``tidings.plans.summaries.read_summary``.
+    """
+    spark = records.sparkSession
+    refuse_new_checkpoint(spark, f"{output}/batches/v=0", output, checkpoint)
+    use_disk_state(spark)
+    return _start_batches(
+        R.ingest_records(records, topics), checkpoint, lambda batch, number: add_batch(batch, output, number, summary), trigger
+    )
+
+
 def start_lemmatize(
     store: DataFrame,
     output: str,
