@@ -9,16 +9,22 @@ return what was written, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tidings.functions.text import tokens
+from tidings.operators import guessed_lemmas as guessed
 from tidings.operators import lexicons as X
+from tidings.operators import phrases
 from tidings.operators import records as R
 from tidings.operators import text as T
 from tidings.operators.offsets import lost_ranges
 from tidings.plans import activity as A
 from tidings.plans import clean as C
-from tidings.plans import influence
+from tidings.plans import drift, influence
 from tidings.plans import store as S
 from tidings.plans import summaries as M
 from tidings.plans import upserts as U
@@ -37,6 +43,8 @@ from tidings.sinks.tables import write_partitioned
 from tidings.sources import tables as src
 from tidings.streaming import jobs as stream
 
+log = logging.getLogger(__name__)
+
 
 # Input bytes per micro-batch when a job replays a table as a stream: large
 # enough that a 100 TB history takes about 1,600 batches, small enough that
@@ -297,6 +305,11 @@ def find_lost_records(spark: SparkSession, root: str) -> DataFrame:
     return lost_ranges(R.subscribed(src.read_envelopes(spark, root)))
 
 
+def payload_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields and value types each topic's payloads have, day by day."""
+    return drift.payload_drift(R.subscribed(src.read_envelopes(spark, root)))
+
+
 def reconcile_posts_store(spark: SparkSession, root: str) -> DataFrame:
     """Records that the post store lacks, holds wrongly or twice, and documents without a record."""
     return A.reconcile_store(R.ingest_records(src.read_envelopes(spark, root)), src.read_store(spark, root))
@@ -388,6 +401,27 @@ def correct_spelling(spark: SparkSession, root: str) -> DataFrame:
     return correct(_posts_text(spark, root), "text")
 
 
+def expand_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Market notes with their abbreviations written out, also those of several words."""
+    lexicon = phrases.phrase_lexicon(load_abbreviation_lexicons(spark, root))
+    notes = spread(src.read_table(spark, root, "market_notes").select("note_id", "text"))
+    return phrases.expand_phrases(notes, {r["phrase"]: r["value"] for r in lexicon.collect()})
+
+
+def guess_lemmas(spark: SparkSession, root: str) -> DataFrame:
+    """The words of cleaned posts that the lemma table lacks, with their likely lemma.
+
+    Logs how many listed lemmas are guessed right when they are held out.
+    """
+    lemmas = lemma_table_top_pos(spark, root)
+    log.info("held-out lemmas guessed right: %.1f%%", 100 * guessed.held_out_accuracy(lemmas))
+    cleaned = C.clean(_posts_text(spark, root), _lexicons(spark, root), C.DEFAULT_STEPS)
+    words = cleaned.select(F.explode(F.array_distinct(tokens("text"))).alias("word")).where(F.col("word").rlike(r"^\p{L}+$"))
+    counted = words.groupBy("word").agg(F.count("*").alias("posts"))
+    unlisted = counted.join(lemmas.select(F.col("form").alias("word")), "word", "left_anti")
+    return guessed.guess_lemmas(unlisted, guessed.learn_endings(lemmas)).select("word", "posts", "lemma")
+
+
 def tokenize_posts(spark: SparkSession, root: str) -> DataFrame:
     """Each stored post's whitespace-separated tokens."""
     return T.tokenize(_posts_text(spark, root), "text", "tokens").select("doc_id", "tokens")

@@ -26,7 +26,7 @@ CORRUPT_FIELD = "_unreadable"
 _POST_SCHEMA_WITH_CORRUPT = StructType([*POST_SCHEMA.fields, StructField(CORRUPT_FIELD, StringType())])
 
 # Spark's parser also takes single quotes and NaN, which JSON has not.
-_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def payload_text(value: Column) -> Column:
@@ -65,8 +65,8 @@ def parse_post(text: Column, keep_unreadable: bool = False) -> Column:
     post (not one JSON object, or a field of the wrong type).
     """
     if not keep_unreadable:
-        return F.from_json(text, POST_SCHEMA, _JSON_ONLY)
-    return F.from_json(text, _POST_SCHEMA_WITH_CORRUPT, {**_JSON_ONLY, "columnNameOfCorruptRecord": CORRUPT_FIELD})
+        return F.from_json(text, POST_SCHEMA, JSON_ONLY)
+    return F.from_json(text, _POST_SCHEMA_WITH_CORRUPT, {**JSON_ONLY, "columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
 def parse_posts(records: DataFrame, keep_unreadable: bool = False) -> DataFrame:
@@ -74,7 +74,7 @@ def parse_posts(records: DataFrame, keep_unreadable: bool = False) -> DataFrame:
     return records.withColumn("post", parse_post(payload_text(F.col("value")), keep_unreadable))
 
 
-def _one_object(text: Column) -> Column:
+def one_object(text: Column) -> Column:
     """Whether a text is one JSON object with nothing before or after it.
 
     The parser stops after the first value. As the first element of an array
@@ -92,7 +92,7 @@ def unreadable(post: Column, value: Column) -> Column:
         | (F.length(value) == 0)
         | post.isNull()
         | post.getField(CORRUPT_FIELD).isNotNull()
-        | ~_one_object(value)
+        | ~one_object(value)
     )
 
 
