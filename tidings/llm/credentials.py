@@ -29,9 +29,16 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _IDENTIFIER = re.compile(
     r"""(?ia:\b(?:user(?:name)?|login|client_?id|account|access_?key(?:_?id)?)\b)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._+-]{3,64}"""
 )
-_ENDPOINT = re.compile(r"(?ia:\b(?:https?|ftp|ssh|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[A-Za-z0-9.:@_-]+|\b(?:host|server|endpoint)\b[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9.-]{4,})")
+_SCHEMES = r"(?ia:\b(?:https?|ftp|ssh|postgres(?:ql)?|mysql|mongodb(?:\+srv)?|rediss?|amqps?)://)"
+_ENDPOINT = re.compile(
+    _SCHEMES + r"(?:[^\s/@]*@)?([A-Za-z0-9.:_-]+)"
+    r"""|(?ia:\b(?:host|server|endpoint)\b["']?\x20*[:=]\x20*["']?[A-Za-z0-9.-]{4,})"""
+)
+# A URL with the name and password of an account has all parts at once.
+_ACCOUNT = re.compile(_SCHEMES + r"([^\s:/@]*):([^\s/@]+)@")
 _RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+")
-_LETTER, _DIGIT = re.compile(r"[A-Za-z]"), re.compile(r"[0-9]")
+# What a word, a number or an ending written together with others is made of.
+_PIECE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 SCOPE = 300  # characters between the parts of a credential
 
 
@@ -40,8 +47,16 @@ def _entropy(value: str) -> float:
 
 
 def _random(value: str) -> bool:
-    """Whether a run of characters looks like a key: letters and digits, with little repetition."""
-    return bool(_LETTER.search(value) and _DIGIT.search(value)) and _entropy(value) >= 3.5
+    """Whether a run of characters looks like a key.
+
+    Words, dates and paths consist of short parts, or of words and numbers of some
+    length. A key has a long part that changes between letters, digits and cases
+    every few characters.
+    """
+    part = max(re.split("[-_/+=]", value), key=len)
+    pieces = _PIECE.findall(part)
+    mixed = len(part) >= 12 and len(part) <= 3 * len(pieces)
+    return mixed and not value.isalpha() and _entropy(value) >= 3.5
 
 
 def base_spans(text: str) -> list[tuple[int, int, str]]:
@@ -69,18 +84,34 @@ def linked_spans(text: str, taken: list[tuple[int, int, str]], scope: int = SCOP
     ``taken`` are left out.
     """
     identifiers = [m.span() for m in _IDENTIFIER.finditer(text)] if "=" in text or ":" in text else []
+    accounts = list(_ACCOUNT.finditer(text)) if "://" in text else []
+    identifiers += [m.span(1) for m in accounts if m[1]]
     access = [s[:2] for s in taken if s[2] == "access"]
-    if not identifiers and not access:
+    if not identifiers and not access and not accounts:
         return []
     known = sorted(s for s, _ in [*identifiers, *access])
-    secrets = [m.span() for m in _RUN.finditer(text) if _near(known, *m.span(), scope) and _random(m[0])]
+    secrets = [m.span(2) for m in accounts]
+    secrets += [m.span() for m in _RUN.finditer(text) if _near(known, *m.span(), scope) and _random(m[0])]
     strong = sorted([s for s, _ in secrets] + [s[0] for s in taken if s[2] != "access"])
     parts = [(*s, "secret") for s in secrets]
     parts += [(*s, "identifier") for s in identifiers if _near(strong, *s, scope)]
     if parts:
-        parts += [(*m.span(), "endpoint") for m in _ENDPOINT.finditer(text) if _near(strong, *m.span(), scope)]
+        places = (m.span(1) if m[1] else m.span() for m in _ENDPOINT.finditer(text))
+        parts += [(*place, "endpoint") for place in places if _near(strong, *place, scope)]
+    # A secret wins over any other part that it meets.
+    secret = _apart([p for p in parts if p[2] == "secret"], taken)
+    return sorted(secret + _apart([p for p in parts if p[2] != "secret"], taken + secret))
+
+
+def _apart(parts: list[tuple[int, int, str]], taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """The first of ``parts`` at each place that overlap neither ``taken`` nor each other."""
     chosen, reach, k = [], -1, 0
-    blocked = sorted(s[:2] for s in taken)
+    blocked = []
+    for start, end, _ in sorted(taken):  # joined where they overlap
+        if blocked and start < blocked[-1][1]:
+            blocked[-1][1] = max(end, blocked[-1][1])
+        else:
+            blocked.append([start, end])
     for start, end, kind in sorted(parts):
         while k < len(blocked) and blocked[k][1] <= start:
             k += 1
