@@ -12,6 +12,9 @@ TEXTS = [
     "Licensed under the Apache License, Version 2.0.",
     "Licensed under the Apache License, Version 3.0; permit license; cc bypass",
     "Copyright 2020 Some Made Up Name. All rights reserved.",
+    "Licensed under the GNU Lesser General Public License.",
+    "Licensed under CC BY-SA 4.0",
+    "Licensed under CC BY 4.0",
 ]
 
 
@@ -29,14 +32,17 @@ def test_phrases_equal_brute_force(spark):
 
 
 def test_notices(spark):
-    docs = odd_documents(spark, TEXTS).where("doc_id between 7 and 11").dropDuplicates(["doc_id"])
+    docs = odd_documents(spark, TEXTS).where("doc_id between 7 and 14").dropDuplicates(["doc_id"])
     found = {r.doc_id: r.s.labels for r in docs.select("doc_id", scan_licenses(F.col("text")).alias("s")).collect()}
     assert found == {
         7: "gpl,gpl-notice",
-        8: "apache,cc-by,cc-by-nc-notice,cc-by-notice,mit",
+        8: "apache,cc-by,cc-by-nc-notice,mit",
         9: "apache,apache-2.0-notice",
         10: "apache",
-        11: "all-rights-reserved",
+        11: "",
+        12: "lgpl-notice",
+        13: "cc-by,cc-by-sa-notice",
+        14: "cc-by,cc-by-notice",
     }
 
 

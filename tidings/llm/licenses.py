@@ -1,8 +1,8 @@
 """License notices in documents, found by matching marked-up templates.
 
 A template is wording with markup: ``<<optional>>...<<end>>`` may be left out,
-``<<any 3>>`` stands for up to three words of any kind, and ``<<one of a b>>``
-for one of the listed words. It is compiled into an automaton over words; a
+``<<any 3>>`` stands for up to three words of any kind, ``<<one of a b>>`` for one
+of the listed words, and ``<<not a b>>`` says that none of them comes next. It is compiled into an automaton over words; a
 notice is accepted where all its mandatory wording stands exactly, in order.
 Case, punctuation and line breaks don't matter.
 """
@@ -28,13 +28,15 @@ PHRASES = {
 
 # Own wording of common notices, and short license texts and headers.
 TEMPLATES = {
-    "gpl-notice": "<<optional>>this <<any 3>> is<<end>> licensed under the gnu <<optional>>lesser<<end>> general public license"
+    "gpl-notice": "<<optional>>this <<any 3>> is<<end>> licensed under the gnu general public license"
     " <<optional>>version <<any 1>><<end>> <<optional>>or any later version<<end>>",
+    "lgpl-notice": "licensed under the gnu <<one of lesser library>> general public license",
     "apache-2.0-notice": "licensed under the apache license version 2 0 <<optional>>the license<<end>>",
-    "cc-by-notice": "licensed under <<optional>>a<<end>> <<optional>>creative commons<<end>> cc by <<optional>>4 0<<end>>",
-    "cc-by-nc-notice": "licensed under <<optional>>a<<end>> <<optional>>creative commons<<end>> cc by nc <<optional>>4 0<<end>>",
     "mit-notice": "<<optional>>this <<any 3>> is<<end>> <<one of released licensed distributed>> under the <<optional>>terms of the<<end>> mit license",
-    "all-rights-reserved": "<<optional>>copyright <<any 6>><<end>> all rights reserved",
+    **{
+        f"cc-by{kind}-notice": f"licensed under <<optional>>a<<end>> <<optional>>creative commons<<end>> cc by{kind.replace('-', ' ')} <<not nc nd sa>>"
+        for kind in ("", "-sa", "-nd", "-nc", "-nc-sa", "-nc-nd")
+    },
     **SHORT,
 }
 
@@ -54,11 +56,12 @@ def words_of(text: str | None) -> list[bytes]:
 @dataclass(frozen=True)
 class Automaton:
     """States are numbered; ``steps[s]`` lists (word or None for any word, next state), ``free[s]`` states
-    reached without a word. ``anchor`` is the longest run of mandatory words; ``before`` the most words that
+    reached without a word, ``barred[s]`` words that must not follow there. ``anchor`` is the longest run of mandatory words; ``before`` the most words that
     can stand ahead of it."""
 
     steps: tuple[tuple[tuple[bytes | None, int], ...], ...]
     free: tuple[tuple[int, ...], ...]
+    barred: dict[int, frozenset[bytes]]
     final: int
     anchor: bytes
     before: int
@@ -67,6 +70,7 @@ class Automaton:
 def compile_template(template: str) -> Automaton:
     steps: list[list[tuple[bytes | None, int]]] = [[]]
     free: list[list[int]] = [[]]
+    barred: dict[int, frozenset[bytes]] = {}
     opened: list[int] = []
     runs: list[tuple[list[bytes], int]] = [([], 0)]
     longest = 0
@@ -94,6 +98,9 @@ def compile_template(template: str) -> Automaton:
                 free[state].append(len(steps) - 1)
             longest += most
             runs.append(([], longest))
+        elif markup.startswith("not "):
+            free[-1].append(len(steps))
+            barred[grow()] = frozenset(words_of(markup[4:]))
         elif markup.startswith("one of "):
             steps[-1] += [(word, len(steps)) for word in words_of(markup[7:])]
             grow()
@@ -106,14 +113,15 @@ def compile_template(template: str) -> Automaton:
             if not opened:
                 runs[-1][0].append(word)
     anchor, before = max(runs, key=lambda r: len(b" ".join(r[0])))
-    return Automaton(tuple(map(tuple, steps)), tuple(map(tuple, free)), len(steps) - 1, b" ".join(anchor), before)
+    return Automaton(tuple(map(tuple, steps)), tuple(map(tuple, free)), barred, len(steps) - 1, b" ".join(anchor), before)
 
 
-def _reached(automaton: Automaton, states: set[int]) -> set[int]:
+def _reached(automaton: Automaton, states: set[int], following: bytes | None) -> set[int]:
+    """``states`` and all that they lead to without a word, where ``following`` comes next."""
     waiting = list(states)
     while waiting:
         for state in automaton.free[waiting.pop()]:
-            if state not in states:
+            if state not in states and following not in automaton.barred.get(state, ()):
                 states.add(state)
                 waiting.append(state)
     return states
@@ -121,15 +129,15 @@ def _reached(automaton: Automaton, states: set[int]) -> set[int]:
 
 def accepts_at(automaton: Automaton, words: list[bytes], start: int) -> bool:
     """Whether some words from ``start`` on are accepted."""
-    states = _reached(automaton, {0})
+    word_at = lambda k: words[k] if k < len(words) else None
+    states = _reached(automaton, {0}, word_at(start))
     for at in range(start, len(words) + 1):
         if automaton.final in states:
             return True
         if at == len(words):
             return False
-        states = _reached(
-            automaton, {after for s in states for word, after in automaton.steps[s] if word is None or word == words[at]}
-        )
+        after = {t for s in states for word, t in automaton.steps[s] if word is None or word == words[at]}
+        states = _reached(automaton, after, word_at(at + 1))
         if not states:
             return False
     return False
