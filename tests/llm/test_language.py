@@ -23,9 +23,9 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert model.languages == ("xa", "xb", "xc")
     held_out = table.where("doc_id >= 90").select("lang", predict_language(model, F.col("text")).alias("p"))
     assert held_out.where("lang = p.language").count() > 0.97 * held_out.count()
-    docs = odd_documents(spark, ["ko tu mira", "1 2 3"])
+    docs = odd_documents(spark, ["ko tu mira", "1 2 3", "½ ² ①"])
     found = {r.doc_id: r.p for r in docs.select("doc_id", predict_language(model, F.col("text")).alias("p")).collect()}
-    assert all(found[k] == ("und", 0.0) for k in (0, 1, 2, 3, 8)) and found[7].language == "xa"
+    assert all(found[k] == ("und", 0.0) for k in (0, 1, 2, 3, 8, 9)) and found[7].language == "xa"
     assert 0 < found[5].score <= 1
     none = learn_languages(table.limit(0))
     assert docs.select(predict_language(none, F.col("text")).alias("p")).where("p.language <> 'und'").count() == 0

@@ -9,7 +9,6 @@ whole texts, cut into windows so that many positions advance together.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +20,6 @@ UNDETERMINED = "und"
 HIDDEN = 8
 WINDOW = 128  # bytes that one run of the network reads
 PAD = 256  # the row after the 256 byte values; reading it clears the state
-_LETTER = re.compile(r"[^\W\d_]")
 # Windows processed together, and bytes gathered before they are processed.
 _BLOCK = 1024
 _GATHER = 2_000_000
@@ -199,7 +197,7 @@ def predict_language(model: LanguageModel, text: Column) -> Column:
 
     @F.pandas_udf("language string, score double")
     def predicted(texts: pd.Series) -> pd.DataFrame:
-        values = [t if t is not None and model.languages and _LETTER.search(t) else "" for t in texts]
+        values = [t if t is not None and model.languages and any(map(str.isalpha, t)) else "" for t in texts]
         if not model.languages:
             return pd.DataFrame({"language": [UNDETERMINED] * len(values), "score": 0.0})
         share = _pooled(model, values)
