@@ -1,7 +1,10 @@
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.odd_rows import odd_documents
-from tidings.llm.main_text import extract_main_text
+from tidings.llm.main_text import extract_main_text, text_blocks
 
 BODY = "It was a long day on the river and the boats came home late, with more fish than anyone had seen that year."
 # Pages made up for the test.
@@ -17,6 +20,8 @@ PAGES = {
     f"""<div class="page has-sidebar"><div class="sidebar"><p>{BODY}</p></div><div class="post-content">
     <div class="entry-header"><h1>Fish</h1></div><p>Short line.</p><p>{BODY}</p><ul><li>One</li><li>Two</li></ul>
     <p class="share-links">Share this page with all of your friends</p></div></div>""": f"Fish\nShort line.\n{BODY}\nOne\nTwo",
+    f"""<article><h1>Boats</h1><h2 class="section-header">At sea</h2><p class="side-note">Mind the tide, it turns at noon.</p>
+    <p>{BODY}</p><button class="x">Read more<p>{BODY}</p><p class="ad">Buy boats.</p></article>""": f"Boats\nAt sea\nMind the tide, it turns at noon.\n{BODY}\nRead more\n{BODY}",
     "<p": "",
     "<!-- never closed <p>x</p>": "",
 }
@@ -31,3 +36,10 @@ def test_pages(spark):
             assert row.text == PAGES[row.html]
         assert row.text is not None and (row.html or row.text == "")
     assert pages.limit(0).select(extract_main_text(F.col("html"))).count() == 0
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a '", '<a "', "<div>", "<div></p></b>", "<button>", "<", "</div>", "<!", "<a\n\n", '<p class="'])
+def test_broken_pages_take_linear_time(part):
+    start = time.process_time()
+    text_blocks(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 10

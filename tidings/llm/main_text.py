@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 
 from tidings.llm import boosting
 
+# A tag ends at ">", or unfinished before the next one, so each character is read once.
 _TAG = re.compile(
-    r"""<(?:(?P<comment>!--)|(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^"'>]|"[^"]*+"|'[^']*+')*+)>|[!?][^>]*>)"""
+    r"""<(?:(?P<comment>!--)|(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*+)(?P<rest>(?:[^"'<>]|"[^"]*+"|'[^']*+'|["'])*+)>?|[!?][^<>]*+>?)"""
 )
 _NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _SKIPPED = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "select", "title", "button", "object"}
+_CODE = {"script", "style"}
 _BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer"
     " form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot"
@@ -38,6 +41,13 @@ _AROUND_NAMES = re.compile(
     r"|complementary|contentinfo|copyright|legal)(?:$|[\s_-])",
     re.I,
 )
+# Those that a heading or paragraph inside an article can have without belonging to it.
+_LINES = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "li", "pre", "blockquote", "figcaption", "td", "th", "dt", "dd"}
+_ADDED_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|newsletter|subscri\w*|comments?|share|sharing|social"
+    r"|related|recommend\w*)(?:$|[\s_-])",
+    re.I,
+)
 # Names that hold such a word but say something else: a page that has a sidebar, an article's title.
 _MISLEADING = re.compile(r"(?:^|(?<=\s))(?:(?:has|with|no)[_-]\S+|(?:article|entry|post|story|page)[_-]header)(?=\s|$)", re.I)
 # Names of the article on pages that don't tag it.
@@ -78,6 +88,8 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """(text, words, linked words, inside a part around the article, inside an article) in page order."""
     blocks, parts, linked = [], [], []
     opened: list[tuple[str, bool, bool]] = []
+    names_open: Counter[str] = Counter()
+    endless: set[str] = set()  # elements that are never closed from here on
     in_link, at = False, 0
 
     def close_block() -> None:
@@ -105,9 +117,14 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
             continue
         name = tag["name"].lower()
         if name in _SKIPPED:
-            if not tag["close"] and not tag["rest"].endswith("/"):
-                end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+            if not tag["close"] and not tag["rest"].endswith("/") and name not in endless:
+                end = re.compile(rf"</{name}\s*+>", re.I).search(page, at)
+                if end:
+                    at = end.end()
+                elif name in _CODE:
+                    at = len(page)
+                else:  # what follows isn't part of it
+                    endless.add(name)
         elif name == "a":
             in_link = not tag["close"]
             read(" ") if in_link else None
@@ -117,20 +134,24 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
             close_block()
             in_link = False
             if tag["close"]:
-                if any(o[0] == name for o in opened):
-                    while opened.pop()[0] != name:
-                        pass
+                while names_open[name]:
+                    last = opened.pop()[0]
+                    names_open[last] -= 1
+                    if last == name:
+                        break
                 continue
             if opened and opened[-1][0] == "p":
-                opened.pop()
+                names_open[opened.pop()[0]] -= 1
             if name == "hr":
                 continue
             around, article = (opened[-1][1], opened[-1][2]) if opened else (False, False)
             names = " ".join("".join(m) for m in _NAMES.findall(tag["rest"])) if tag["rest"] else ""
             inner = name not in ("html", "body")
-            telling = inner and bool(names and _AROUND_NAMES.search(_MISLEADING.sub("", names)))
+            foreign = _ADDED_NAMES if article and name in _LINES else _AROUND_NAMES
+            telling = inner and bool(names and foreign.search(_MISLEADING.sub("", names)))
             # An article's own header holds its title.
             part = name in _AROUND and not (name == "header" and article)
+            names_open[name] += 1
             opened.append((name, around or part or telling, article or name in _ARTICLE or inner and bool(_ARTICLE_NAMES.search(names))))
     read(page[at:])
     close_block()
