@@ -404,3 +404,20 @@ def test_backfill_spreads_a_topic_and_keeps_to_its_checkpoint(spark, scratch):
     assert _sorted(read_backfill(spark, out)) == _sorted(R.ingest_records(spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{scratch}/in/a.parquet")))
     with pytest.raises(ValueError, match="another checkpoint"):
         S.start_backfill(_stream(spark, f"{scratch}/in"), out, f"{scratch}/other")
+
+
+def test_compaction_rewrites_only_ranges_with_changes(spark, scratch, monkeypatch):
+    from tidings.plans import upserts as U
+
+    monkeypatch.setattr(U, "RANGE", 10)
+    root = f"{scratch}/store"
+    written = []
+    for batch, (start, count) in enumerate(((0, 40), (36, 8), (4, 2))):
+        U.write_change_set(_records(spark, start, count), root, batch)
+        want = sorted(map(tuple, U.current_store(spark, root).collect()))
+        base = U.compact_store(spark, root)
+        assert sorted(map(tuple, U.current_store(spark, root).collect())) == want
+        written.append({os.path.basename(p) for p in glob.glob(f"{base}/topic=*/range=*")})
+    every = {f"range={p}-{k}" for p in (0, 1) for k in range(4)}
+    assert written == [every, {f"range={p}-{k}" for p in (0, 1) for k in (3, 4)}, {"range=0-0"}]
+    assert U.compact_store(spark, root).endswith(base)

@@ -242,7 +242,7 @@ def dedupe_posts_store(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_posts_store(spark: SparkSession, root: str) -> DataFrame:
     """Stream the topic records into the post store as per-batch change sets,
-    then compact: the store is written back partitioned by topic."""
+    then compact them into the store."""
     run = new_run_folder(spark, "upsert-store")
     initial = src.table_path(root, "stored_posts")
     query = stream.start_store_upserts(
@@ -252,10 +252,8 @@ def upsert_posts_store(spark: SparkSession, root: str) -> DataFrame:
         trigger="available_now",
     )
     stream.run_to_end(query)
-    base = U.compact_store(spark, f"{run}/store", initial)
-    if base is None:
-        return src.read_store(spark, root).select(*STORE_COLUMNS)
-    return _read_back(spark, base, STORE_SCHEMA, STORE_COLUMNS)
+    U.compact_store(spark, f"{run}/store", initial)
+    return U.current_store(spark, f"{run}/store", initial)
 
 
 # --- activity -----------------------------------------------------------------

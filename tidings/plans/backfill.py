@@ -51,16 +51,19 @@ def store_new_posts(
     """Write the posts of a micro-batch that no earlier one has stored, partitioned by topic.
 
     A batch that is written already adds nothing. Of the stored posts only the
-    identities are read, in the topics and ranges of offsets that the batch has.
+    identities are read, in the partitions and ranges of offsets that the batch has.
     """
     spark, topics = batch.sparkSession, tuple(topics)
     if versions.version_complete(spark, output, number):
         return
     posts = ingest_records(batch, topics, raw_payload)
     if number > 0:
-        # One row for each subscribed topic.
-        ranges = subscribed(batch, topics).groupBy("topic").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
-        near = [(F.col("topic") == r.topic) & F.col("offset").between(r.low, r.high) for r in ranges.collect()]
+        # One row for each partition of a subscribed topic; each has offsets of its own.
+        ranges = subscribed(batch, topics).groupBy("topic", "partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+        near = [
+            (F.col("topic") == r.topic) & (F.col("partition") == r.partition) & F.col("offset").between(r.low, r.high)
+            for r in ranges.collect()
+        ]
         stored = read_backfill(spark, output, before=number).where(reduce(or_, near, F.lit(False)))
         posts = posts.join(stored.select(*IDENTITY), list(IDENTITY), "left_anti")
     write_partitioned(files_per_topic(posts, files, len(topics)), versions.new_attempt(output, number))
