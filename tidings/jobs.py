@@ -21,10 +21,11 @@ from tidings.operators import lexicons as X
 from tidings.operators import phrases
 from tidings.operators import records as R
 from tidings.operators import text as T
+from tidings.operators.definitions import defined_abbreviations
 from tidings.operators.offsets import lost_ranges
 from tidings.plans import activity as A
 from tidings.plans import clean as C
-from tidings.plans import drift, influence
+from tidings.plans import drift, influence, mentions
 from tidings.plans import store as S
 from tidings.plans import summaries as M
 from tidings.plans import upserts as U
@@ -313,6 +314,11 @@ def reconcile_posts_store(spark: SparkSession, root: str) -> DataFrame:
     return A.reconcile_store(R.ingest_records(src.read_envelopes(spark, root)), src.read_store(spark, root))
 
 
+def mentions_with_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Every mention of an account with how that account stood at that moment."""
+    return mentions.mentions_with_profiles(R.ingest_records(src.read_envelopes(spark, root)))
+
+
 def rank_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Every account's influence, from who mentions whom."""
     return influence.rank_accounts(R.ingest_records(src.read_envelopes(spark, root)))
@@ -406,6 +412,11 @@ def expand_phrases(spark: SparkSession, root: str) -> DataFrame:
     return phrases.expand_phrases(notes, {r["phrase"]: r["value"] for r in lexicon.collect()})
 
 
+def mine_abbreviations(spark: SparkSession, root: str) -> DataFrame:
+    """Abbreviations that market notes define, with the number of notes that do."""
+    return defined_abbreviations(src.read_table(spark, root, "market_notes"))
+
+
 def guess_lemmas(spark: SparkSession, root: str) -> DataFrame:
     """The words of cleaned posts that the lemma table lacks, with their likely lemma.
 
