@@ -32,11 +32,11 @@ def brute_force(text):
     for item, passage in ITEMS:
         w = words(passage)
         size = min(10, len(w))
-        for k in range(len(w) - size + 1 if w and item else 0):
+        for k in range(len(w) - size + 1 if w else 0):
             for at in range(len(own) - size + 1):
                 if own[at : at + size] == w[k : k + size]:
                     hit |= set(range(at, at + size))
-                    items.add(item)
+                    items |= {item} - {None}
     return len(own), len(hit), sorted(items)
 
 
@@ -56,8 +56,22 @@ def test_benchmark_in_blocks_gives_the_same(spark, monkeypatch):
     docs = odd_documents(spark, TEXTS)
     whole = find_benchmark_passages(docs, benchmark(spark)).select("n_words", "n_hit", "item_ids").collect()
     monkeypatch.setattr(decontamination, "WINDOWS_HELD", 3)
-    parts = find_benchmark_passages(docs, benchmark(spark)).select("n_words", "n_hit", "item_ids").collect()
-    assert sorted(map(str, parts)) == sorted(map(str, whole))
+    named = docs.withColumnRenamed("verdict", "benchmark_scan")
+    parts = find_benchmark_passages(named, benchmark(spark))
+    assert "benchmark_scan" in parts.columns
+    assert sorted(map(str, parts.select("n_words", "n_hit", "item_ids").collect())) == sorted(map(str, whole))
+
+
+def test_many_windows_take_one_more_scan(spark, monkeypatch):
+    docs = odd_documents(spark, TEXTS)
+    other = spark.createDataFrame([(f"x{k}", " ".join(f"w{k}x{j}" for j in range(400))) for k in range(50)], "item_id string, text string")
+    monkeypatch.setattr(decontamination, "WINDOWS_HELD", 30)
+    held = []
+    scan = decontamination._scan
+    monkeypatch.setattr(decontamination, "_scan", lambda words, windows: held.append(len(windows)) or scan(words, windows))
+    rows = find_benchmark_passages(docs, benchmark(spark).unionByName(other)).collect()
+    assert sorted((r.n_words, r.n_hit, r.item_ids) for r in rows) == sorted(brute_force(r.text) for r in docs.collect())
+    assert len(held) == 1 and 0 < held[0] <= 30
 
 
 def test_drop_and_cut(spark):
