@@ -80,6 +80,11 @@ def _literal(values: list[int]) -> str:
     return f"array({','.join('(-9223372036854775807L - 1L)' if v == -(1 << 63) else f'{v}L' for v in values)})"
 
 
+def _spread(prints: DataFrame) -> DataFrame:
+    """Deal fingerprints to all tasks. Each becomes many rows, which their small size now doesn't show."""
+    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+
+
 def _may_have_neighbours(prints: DataFrame, distance: int) -> DataFrame:
     """The fingerprints that share a value of a small ball with another one."""
     radius = (distance - -(-distance // len(BLOCKS)) + 1) // 2
@@ -88,7 +93,7 @@ def _may_have_neighbours(prints: DataFrame, distance: int) -> DataFrame:
         rest = [b for b in range(BITS) if not low <= b < high]
         kept = _signed(sum(1 << b for b in rest))
         keys.append(f"transform({_literal(_flips(rest, radius))}, m -> struct({k} AS block, (fp ^ m) & {kept}L AS value))")
-    emitted = prints.select("fp", F.expr(f"inline(concat({','.join(keys)}))"))
+    emitted = _spread(prints).select("fp", F.expr(f"inline(concat({','.join(keys)}))"))
     same = Window.partitionBy("block", "value").orderBy("fp")
     return (
         emitted.select("fp", F.lag("fp").over(same).alias("before"), F.lead("fp").over(same).alias("after"))
@@ -108,7 +113,7 @@ def neighbour_links(prints: DataFrame, distance: int = 4) -> DataFrame:
     if distance % 2:
         raise ValueError("distance must be even")
     near = _may_have_neighbours(prints, distance)
-    ball = near.select("fp", F.explode(F.expr(_literal(_flips(range(BITS), distance // 2)))).alias("flip"))
+    ball = _spread(near).select("fp", F.explode(F.expr(_literal(_flips(range(BITS), distance // 2)))).alias("flip"))
     same = Window.partitionBy("value").orderBy("fp")
     return (
         ball.select("fp", F.expr("fp ^ flip").alias("value"))
