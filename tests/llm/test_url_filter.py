@@ -35,3 +35,11 @@ def test_trees_on_urls_they_have_not_seen(spark):
     right = [(r.verdict == "block") == dict(example_urls())[r.url] for r in rows]
     assert sum(right) / len(right) > 0.9
     assert {r.verdict for r in filter_urls(pages, [], labelled=[]).collect()} == {"allow"}
+
+
+def test_words_decide_and_hyphens_do_not(spark):
+    allowed = ["stack-overflow", "the-guardian", "my-garden-notes", "wikipedia", "a-b-c", "blog.st-marys-parish", "new-york-times"]
+    blocked = ["casino-night", "royalcasino", "viagra-shop", "freespins", "m.cheap-payday-loans", "k3x9q7z1w8v5t2", "xxx"]
+    pages = spark.createDataFrame([(f"https://{name}.example.org/en/77", name) for name in allowed + blocked], "url string, name string")
+    verdicts = {r.name: r.verdict for r in filter_urls(pages, []).collect()}
+    assert verdicts == dict.fromkeys(allowed, "allow") | dict.fromkeys(blocked, "block")

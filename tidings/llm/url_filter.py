@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -14,16 +15,21 @@ from pyspark.sql import functions as F
 from tidings.llm import boosting
 from tidings.llm.decontamination import lower_ascii
 
-# Host names made up for training: advertising, gambling and sales pages, and ordinary ones.
+# What host names say about a page, for training: advertising, gambling and the like, and ordinary topics.
 UNWANTED = (
-    "best-loans", "free-spins", "win-prizes", "hot-deals", "ad-click", "click-track", "pills-shop", "replica-watches",
-    "fast-cash", "bet-now", "lucky-slots", "cheap-meds", "seo-links", "adserver-7", "promo-codes4u", "xxx-cams",
-)
+    "casino poker slots spins jackpot bets lottery viagra pills meds porn xxx adult cams escorts loans payday cash prizes"
+    " deals replica warez keygen torrents spam ads banners clicks track popups backlinks coupons"
+).split()
 WANTED = (
-    "museum", "cityhall", "library", "weather", "gardening", "recipes", "chess", "history", "physics", "railways",
-    "birdwatch", "poetry", "sailing", "st-marys", "theatre", "geology",
-)
-_FORMS = ("/en/{}", "/{}.html", "/de/{}/", "/news/{}?page=2", "/fr/{}#top", "/{}?utm_source=mail&ref=a")
+    "museum library weather gardening recipes chess history physics railways poetry sailing theatre geology school"
+    " university hospital city council news guardian overflow music science travel kitchen archive forum club football"
+    " church garden bakery"
+).split()
+# Names of both kinds are written alike, so that hyphens and the like say nothing.
+_NAMES = ("{}", "the-{}", "my{}", "{}-online", "hot-{}", "win-{}", "{}24", "best{}s")
+_FRONTS = ("http://", "https://www.", "https://m.", "http://blog.")
+_PATHS = ("/en/{}", "/{}.html", "/de/{}/", "/news/{}?page=2", "/fr/{}#top", "/{}?utm_source=mail&ref=a", "/")
+_SHORTEST_SUFFIX = 4
 
 # (host, path, verdict); a rule covers subdomains and longer paths.
 Rule = tuple[str, str, str]
@@ -78,17 +84,43 @@ def lexical_features(url: str | None, host: str, path: str) -> list[float]:
 
 
 def example_urls() -> list[tuple[str, bool]]:
-    """(url, blocked) made from the host names above with several endings and forms of path."""
+    """(url, blocked): the words above in several names, and names of random letters and digits, which are blocked."""
+    rng = random.Random(1)
+    names = [(form.format(w), bad) for words, bad in ((UNWANTED, True), (WANTED, False)) for w in words for form in _NAMES]
+    signs = "abcdefghijklmnopqrstuvwxyz0123456789"
+    names += [("".join(rng.choices(signs, k=rng.randrange(12, 20))), True) for _ in range(80)]
     return [
-        (f"{scheme}://{front}{name}.example.{ending}" + form.format(1000 + 37 * k), blocked)
-        for names, blocked in ((UNWANTED, True), (WANTED, False))
-        for k, name in enumerate(names)
+        (f"{rng.choice(_FRONTS)}{name}.example.{ending}{rng.choice(_PATHS).format(rng.randrange(10_000))}", bad)
+        for name, bad in names
         for ending in ("com", "org", "net")
-        for front, scheme in (("", "http"), ("www.", "https"), ("m.", "https"), ("blog.", "http"))
-        for form in _FORMS
     ]
 
 
+def _parts(host: str) -> list[str]:
+    """The runs of three letters or more of a host name, without its last two labels."""
+    return re.findall("[a-z]{3,}", host.rsplit(".", 2)[0] if host.count(".") > 1 else host)
+
+
+def _suffixes(part: str) -> list[str]:
+    """The part and its endings, longest first."""
+    return [part, *(part[k:] for k in range(1, len(part) - _SHORTEST_SUFFIX + 1))]
+
+
+def suffix_statistics(hosts: list[str], blocked: list[bool]) -> dict[str, float]:
+    """How often each ending of a part of a host name belongs to a blocked one; rare endings say little."""
+    seen, bad = Counter(), Counter()
+    for host, is_bad in set(zip(hosts, blocked)):
+        for ending in {e for part in _parts(host) for e in _suffixes(part)}:
+            seen[ending] += 1
+            bad[ending] += is_bad
+    return {e: bad[e] / (n + 2) for e, n in seen.items()}
+
+
+def suffix_score(host: str, statistics: dict[str, float]) -> float:
+    """The greatest share that a part of the host has by its longest known ending; 0 if none is known."""
+    return max((next((statistics[e] for e in _suffixes(p[-40:]) if e in statistics), 0.0) for p in _parts(host)), default=0.0)
+
+
 def filter_urls(
     pages: DataFrame,
     rules: list[Rule],
@@ -100,7 +132,7 @@ def filter_urls(
 
     A rule that fits decides; the trees decide on all other URLs. They learn
     from ``labelled`` (url, blocked) pairs, by default ``example_urls``, which
-    also give the share of blocked URLs under each host ending. Null and
+    also say how often the endings of words in host names are blocked. Null and
     malformed URLs have an empty host and path and are scored like others.
     Input columns with the names of the new ones are replaced.
     """
@@ -112,17 +144,10 @@ def filter_urls(
     examples = example_urls() if labelled is None else labelled
     parts = [_split(u) for u, _ in examples]
     blocked = np.array([b for _, b in examples], float)
-    share = float(blocked.mean()) if len(blocked) else 0.0
-    ending = lambda h: h.rpartition(".")[2]
-    seen, bad = Counter(), Counter()
-    for (h, _), b in zip(parts, blocked):
-        seen[ending(h)] += 1
-        bad[ending(h)] += b
-    # Smoothed towards the overall share, so that rare endings say little.
-    ratio = {e: (bad[e] + 20 * share) / (n + 20) for e, n in seen.items()}
+    statistics = suffix_statistics([h for h, _ in parts], blocked.astype(bool).tolist())
 
     def features(urls, hosts, paths) -> np.ndarray:
-        rows = [[*lexical_features(u, h, p), ratio.get(ending(h), share)] for u, h, p in zip(urls, hosts, paths)]
+        rows = [[*lexical_features(u, h, p), suffix_score(h, statistics)] for u, h, p in zip(urls, hosts, paths)]
         return np.array(rows, float).reshape(len(rows), 11)
 
     trees = boosting.fit(features([u for u, _ in examples], *zip(*parts)) if parts else np.zeros((0, 11)), blocked, {10: 1})
