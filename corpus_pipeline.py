@@ -19,24 +19,27 @@ from tidings.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: no text, no letters, or no likely language."""
-    found = docs.withColumn("_language", predict_language(learn_languages(docs), F.col("text")))
-    known = (F.col("_language.language") != UNDETERMINED) & (F.col("_language.score") >= 0.3)
-    return found.where(known).drop("_language")
+    """Drop documents whose language can't be told: null or empty texts, no letters, or no likely language.
+
+    Repeated rows are judged alike.
+    """
+    found = docs.select(F.struct("*").alias("row"), predict_language(learn_languages(docs), F.col("text")).alias("language"))
+    known = (F.col("language.language") != UNDETERMINED) & (F.col("language.score") >= 0.3)
+    return found.where(known).select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies; rows that repeat a doc_id, or have none, stay together."""
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item. Null and empty texts hold none."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts; n_chars follows the new text."""
+    """Replace secrets in the texts; n_chars follows the new text. A null text stays null."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
