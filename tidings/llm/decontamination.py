@@ -125,7 +125,11 @@ def _scan(words: Column, windows: list) -> Column:
     bitmap = _literal(_bitmap(np.array([w["hash"] for w in windows], np.int64), _BITS))
 
     def of_length(words: Column, hashes: Column, length: int) -> Column:
-        known = F.filter(_starts(words, length), lambda k: _marked(_window_hash(hashes, k, length), bitmap, _BITS))
+        starts = _starts(words, length)
+        known = bound(
+            F.transform(starts, lambda k: _window_hash(hashes, k, length)),
+            lambda windows: F.filter(starts, lambda k: _marked(windows[k], bitmap, _BITS)),
+        )
         place = lambda k: F.struct(
             k.alias("start"),
             (k + length).alias("end"),
