@@ -22,6 +22,8 @@ def rows(values):
         (jobs.track_user_profiles, activity_sql.USER_PROFILES_SQL),
         (jobs.author_sessions, activity_sql.AUTHOR_SESSIONS_SQL),
         (jobs.find_lost_records, activity_sql.LOST_RECORDS_SQL),
+        (jobs.feed_delay, activity_sql.FEED_DELAY_SQL),
+        (jobs.related_tickers, activity_sql.RELATED_TICKERS_SQL),
         (jobs.reconcile_posts_store, activity_sql.RECONCILE_STORE_SQL),
     ],
 )

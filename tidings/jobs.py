@@ -25,7 +25,7 @@ from tidings.operators.definitions import defined_abbreviations
 from tidings.operators.offsets import lost_ranges
 from tidings.plans import activity as A
 from tidings.plans import clean as C
-from tidings.plans import drift, influence, mentions
+from tidings.plans import delays, drift, influence, mentions, tickers
 from tidings.plans import store as S
 from tidings.plans import summaries as M
 from tidings.plans import upserts as U
@@ -319,6 +319,16 @@ def mentions_with_profiles(spark: SparkSession, root: str) -> DataFrame:
     return mentions.mentions_with_profiles(R.ingest_records(src.read_envelopes(spark, root)))
 
 
+def feed_delay(spark: SparkSession, root: str) -> DataFrame:
+    """How long posts take to reach their topic: median and 95th percentile of each day."""
+    return delays.feed_delay(R.ingest_records(src.read_envelopes(spark, root)))
+
+
+def related_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers that posts name together, and how much more often than by chance."""
+    return tickers.related_tickers(R.ingest_records(src.read_envelopes(spark, root)))
+
+
 def rank_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Every account's influence, from who mentions whom."""
     return influence.rank_accounts(R.ingest_records(src.read_envelopes(spark, root)))

@@ -52,6 +52,34 @@ SELECT topic, partition, "offset" + 1 AS first_offset, next - 1 AS last_offset,
 FROM paired WHERE next > "offset" + 1
 """
 
+FEED_DELAY_SQL = f"""
+WITH posts AS ({INGEST_POSTS_SQL}), dated AS (
+  SELECT topic, timestamp, CASE
+    WHEN regexp_full_match(created_at, '-?[0-9]+') THEN TRY_CAST(created_at AS BIGINT)
+    ELSE epoch_ms(coalesce(try_strptime(created_at, '%a %b %d %H:%M:%S +0000 %Y'),
+                           try_strptime(created_at, '%Y-%m-%dT%H:%M:%S.%gZ'), try_strptime(created_at, '%Y-%m-%d %H:%M:%S')))
+    END AS written FROM posts
+), delays AS (
+  SELECT topic, timestamp, floor(epoch_us(timestamp) / 1000)::BIGINT - written AS delay FROM dated
+)
+SELECT topic, timestamp::DATE AS day, count(*) AS posts, count(*) - count(delay) AS undated,
+       quantile_disc(delay, 0.5) AS median_ms, quantile_disc(delay, 0.95) AS p95_ms
+FROM delays GROUP BY ALL
+"""
+
+RELATED_TICKERS_SQL = f"""
+WITH posts AS ({INGEST_POSTS_SQL}), named AS (
+  SELECT DISTINCT topic, partition, "offset", user_screen_name AS author, upper(word[2:]) AS ticker
+  FROM (SELECT *, unnest(regexp_extract_all(text, '[\\p{{L}}\\p{{N}}_$]+')) AS word FROM posts)
+  WHERE regexp_full_match(word, '\\$[A-Za-z]+')
+), alone AS (SELECT ticker, count(*) AS n FROM named GROUP BY 1)
+SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS posts, count(DISTINCT a.author) AS authors,
+       count(*)::DOUBLE * (SELECT count(DISTINCT (topic, partition, "offset")) FROM named) / (any_value(x.n)::DOUBLE * any_value(y.n)) AS lift
+FROM named a JOIN named b ON (a.topic, a.partition, a."offset") = (b.topic, b.partition, b."offset") AND a.ticker < b.ticker
+JOIN alone x ON x.ticker = a.ticker JOIN alone y ON y.ticker = b.ticker
+GROUP BY 1, 2
+"""
+
 _FIELDS = (
     "created_at user_name user_screen_name user_favourites_count user_followers_count user_friends_count"
     " user_statuses_count favorite_count quote_count reply_count retweet_count text timestamp"

@@ -58,6 +58,8 @@ def statements() -> dict[str, str]:
             "track_user_profiles": activity_sql.USER_PROFILES_SQL,
             "author_sessions": activity_sql.AUTHOR_SESSIONS_SQL,
             "find_lost_records": activity_sql.LOST_RECORDS_SQL,
+            "feed_delay": activity_sql.FEED_DELAY_SQL,
+            "related_tickers": activity_sql.RELATED_TICKERS_SQL,
             "reconcile_posts_store": activity_sql.RECONCILE_STORE_SQL,
             "dedupe_posts_store": records_sql.DEDUPE_STORE_SQL,
             "upsert_posts_store": records_sql.UPSERT_STORE_SQL,
