@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidings.functions.text import tokens
 from tidings.operators import guessed_lemmas as guessed
 from tidings.operators import lexicons as X
-from tidings.operators import phrases
+from tidings.operators import phrases, slips
 from tidings.operators import records as R
 from tidings.operators import text as T
 from tidings.operators.definitions import defined_abbreviations
@@ -415,6 +415,16 @@ def correct_spelling(spark: SparkSession, root: str) -> DataFrame:
     return correct(_posts_text(spark, root), "text")
 
 
+def correct_spelling_in_context(spark: SparkSession, root: str) -> DataFrame:
+    """Correct each stored post's slips as its other words suggest, learned from posts
+    that an editor corrected. Words of the lexicons and usual words of the posts are right."""
+    posts = _posts_text(spark, root)
+    lexicon = slips.usual_words(posts)
+    for table, column in (("lemma_forms", "form"), ("stop_words", "word"), ("contractions", "phrase")):
+        lexicon = lexicon.unionByName(src.read_table(spark, root, table).select(F.col(column).alias("word")))
+    return slips.correct_in_context(posts, slips.learn_corrector(src.read_table(spark, root, "corrected_tokens"), lexicon))
+
+
 def expand_phrases(spark: SparkSession, root: str) -> DataFrame:
     """Market notes with their abbreviations written out, also those of several words."""
     lexicon = phrases.phrase_lexicon(load_abbreviation_lexicons(spark, root))
