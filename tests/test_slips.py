@@ -7,7 +7,7 @@ from tests.conftest import texts
 from tidings import jobs
 from tidings.operators.slips import correct_in_context, kind_of_slip, learn_corrector, usual_words
 
-UNSEEN = "crc32(cast(cast(post_id AS string) AS binary)) % 5 = 0"
+UNSEEN = "crc32(cast(cast(post_id AS string) AS binary)) % 5 = 1"
 
 
 @pytest.fixture(scope="module")
