@@ -421,3 +421,28 @@ def test_compaction_rewrites_only_ranges_with_changes(spark, scratch, monkeypatc
     every = {f"range={p}-{k}" for p in (0, 1) for k in range(4)}
     assert written == [every, {f"range={p}-{k}" for p in (0, 1) for k in (3, 4)}, {"range=0-0"}]
     assert U.compact_store(spark, root).endswith(base)
+
+
+def test_merging_shuffles_incoming_posts_once(spark, scratch, capsys):
+    import re
+
+    from tidings.plans import upserts as U
+
+    U.write_change_set(_records(spark, 0, 12), f"{scratch}/old", 0)
+    initial = f"{scratch}/initial"
+    U.current_store(spark, f"{scratch}/old").write.parquet(initial)
+    records = _records(spark, 6, 12)
+    U.write_change_set(records.unionByName(records), f"{scratch}/store", 0)  # each record delivered twice
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        store = U.current_store(spark, f"{scratch}/store", initial)
+        capsys.readouterr()
+        store.explain("formatted")
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+        assert store.count() == store.select("topic", "partition", "offset").distinct().count() == 12
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Whole posts (a text, or the newest of an identity so far) cross the network once
+    # from the store and once from the changes; the other shuffles hold identities.
+    assert len([columns for columns in shuffled if "text#" in columns or "Ordering#" in columns]) == 2, shuffled

@@ -116,7 +116,8 @@ def ingest_records(
     payload of records that are not a readable post (null otherwise).
 
     ``dedupe=False`` skips the identity deduplication, for sources that never
-    deliver an identity twice (a Kafka source under one checkpoint).
+    deliver an identity twice (a Kafka source under one checkpoint) and for tables
+    whose readers remove copies.
     """
     # Only the columns the post table needs reach the deduplication exchange.
     rows = subscribed(records, topics).select("topic", "partition", "offset", "value", "timestamp")

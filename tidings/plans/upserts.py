@@ -1,8 +1,9 @@
 """Post-store upserts that cost one micro-batch, not one store, per batch.
 
 Each micro-batch is written once as an immutable change set: its records,
-parsed and one per identity, under ``{root}/changes/<source>/v=<batch id>``,
-where the source stands for the stream's checkpoint. The store
+parsed, under ``{root}/changes/<source>/v=<batch id>``, where the source stands
+for the stream's checkpoint. Copies of a record are kept there, as reading has to
+compare the records of all change sets anyway. The store
 is read as the last compacted base with the newer change sets applied
 (merge on read): per identity the latest change wins, and ``merge_into_store``
 gives it the smallest doc_id the base had for that identity, or a new one.
@@ -73,7 +74,7 @@ def write_change_set(batch: DataFrame, root: str, batch_id: int, topics=SUBSCRIB
     folder = _changes_root(root, source_name(source))
     if versions.version_complete(batch.sparkSession, folder, batch_id):
         return
-    rows = ingest_records(batch, topics).withColumn(_WRITTEN, F.lit(time.time_ns()).cast("long"))
+    rows = ingest_records(batch, topics, dedupe=False).withColumn(_WRITTEN, F.lit(time.time_ns()).cast("long"))
     # Change sets stay unpartitioned (topic is a column) so that many of them
     # can be read together; the compacted base is partitioned by topic.
     rows.write.parquet(versions.new_attempt(folder, batch_id))
@@ -111,10 +112,17 @@ def _newer(spark: SparkSession, root: str, included: dict[str, int]) -> dict[str
     return {source: sets for source, sets in found.items() if sets}
 
 
-def _latest_changes(spark: SparkSession, newer: dict[str, dict[int, str]]) -> DataFrame:
-    changes = spark.read.schema(_CHANGE_SCHEMA).parquet(*[path for sets in newer.values() for path in sets.values()])
-    latest = F.max_by(F.struct(*POST_TABLE_COLUMNS), F.col(_WRITTEN)).alias("c")
-    return changes.groupBy(*IDENTITY).agg(latest).select("c.*")
+def _changes(spark: SparkSession, newer: dict[str, dict[int, str]]) -> DataFrame:
+    return spark.read.schema(_CHANGE_SCHEMA).parquet(*[path for sets in newer.values() for path in sets.values()])
+
+
+def _latest(changes: DataFrame) -> DataFrame:
+    """One row per identity, the last written."""
+    content = [c for c in POST_TABLE_COLUMNS if c not in IDENTITY]
+    latest = changes.groupBy(*IDENTITY).agg(F.max_by(F.struct(*content), F.col(_WRITTEN)).alias("c"))
+    # The identity comes from the grouping, not from the struct: so a join on it
+    # needs no second shuffle, and whoever wants identities only doesn't shuffle posts.
+    return latest.select(*IDENTITY, "c.*").select(*POST_TABLE_COLUMNS)
 
 
 def current_store(spark: SparkSession, root: str, initial_store: str | None = None) -> DataFrame:
@@ -122,7 +130,7 @@ def current_store(spark: SparkSession, root: str, initial_store: str | None = No
     number, parts, included = _last_base(spark, root)
     base = _base(spark, root, number, list(parts.values()), initial_store)
     newer = _newer(spark, root, included)
-    return merge_into_store(base, _latest_changes(spark, newer)) if newer else base
+    return merge_into_store(base, _latest(_changes(spark, newer))) if newer else base
 
 
 def compact_store(spark: SparkSession, root: str, initial_store: str | None = None) -> str | None:
@@ -135,7 +143,7 @@ def compact_store(spark: SparkSession, root: str, initial_store: str | None = No
     newer = _newer(spark, root, included)
     if not newer:
         return versions.complete_versions(spark, _bases_root(root), after=number - 1)[number] if number >= 0 else None
-    changes = _latest_changes(spark, newer)
+    changes = _changes(spark, newer)
     changed = {(r.topic, r.range) for r in _with_range(changes).select("topic", "range").distinct().collect()}
     base = _base(spark, root, number, [path for part, path in parts.items() if part in changed], initial_store)
     # The list of parts comes last: a base counts once it has that. An attempt that
@@ -148,7 +156,7 @@ def compact_store(spark: SparkSession, root: str, initial_store: str | None = No
     )
     folder = versions.new_attempt(_bases_root(root), number)
     # Rows of one part meet in few tasks, so a part has few files.
-    merged = _with_range(merge_into_store(base, changes)).hint("rebalance", "topic", "range")
+    merged = _with_range(merge_into_store(base, _latest(changes))).hint("rebalance", "topic", "range")
     merged.write.partitionBy("topic", "range").parquet(folder)
     for topic in versions.subfolders(spark, folder):
         for name in versions.subfolders(spark, f"{folder}/{topic}"):
