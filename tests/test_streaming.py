@@ -423,6 +423,22 @@ def test_compaction_rewrites_only_ranges_with_changes(spark, scratch, monkeypatc
     assert U.compact_store(spark, root).endswith(base)
 
 
+def test_first_compaction_looks_for_no_changed_ranges(spark, scratch, monkeypatch):
+    from tidings.plans import upserts as U
+
+    root = f"{scratch}/store"
+    looked_at = []
+    with_range = U._with_range
+    monkeypatch.setattr(U, "_with_range", lambda rows: looked_at.append("_written" in rows.columns) or with_range(rows))
+    U.write_change_set(_records(spark, 0, 12), root, 0)
+    U.compact_store(spark, root)
+    assert looked_at == [False]  # only the merged store is divided into ranges
+    U.write_change_set(_records(spark, 6, 12), root, 1)
+    U.compact_store(spark, root)
+    assert looked_at == [False, True, False]
+    assert U.current_store(spark, root).count() == 12
+
+
 def test_merging_shuffles_incoming_posts_once(spark, scratch, capsys):
     import re
 

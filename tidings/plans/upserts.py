@@ -116,6 +116,14 @@ def _changes(spark: SparkSession, newer: dict[str, dict[int, str]]) -> DataFrame
     return spark.read.schema(_CHANGE_SCHEMA).parquet(*[path for sets in newer.values() for path in sets.values()])
 
 
+def _changed_parts(changes: DataFrame, parts: dict[tuple[str, str], str]) -> list[str]:
+    """Paths of the parts that have changes. Only if there are parts to choose from are the changes read."""
+    if not parts:
+        return []
+    changed = {(r.topic, r.range) for r in _with_range(changes).select("topic", "range").distinct().collect()}
+    return [path for part, path in parts.items() if part in changed]
+
+
 def _latest(changes: DataFrame) -> DataFrame:
     """One row per identity, the last written."""
     content = [c for c in POST_TABLE_COLUMNS if c not in IDENTITY]
@@ -144,8 +152,7 @@ def compact_store(spark: SparkSession, root: str, initial_store: str | None = No
     if not newer:
         return versions.complete_versions(spark, _bases_root(root), after=number - 1)[number] if number >= 0 else None
     changes = _changes(spark, newer)
-    changed = {(r.topic, r.range) for r in _with_range(changes).select("topic", "range").distinct().collect()}
-    base = _base(spark, root, number, [path for part, path in parts.items() if part in changed], initial_store)
+    base = _base(spark, root, number, _changed_parts(changes, parts), initial_store)
     # The list of parts comes last: a base counts once it has that. An attempt that
     # failed before left other folders under this number, so the next is taken.
     tried = versions.complete_versions(spark, _included_root(root), after=number)
