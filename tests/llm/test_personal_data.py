@@ -1,7 +1,9 @@
 import re
 
+from pyspark.sql import functions as F
+
 from tests.llm.odd_rows import odd_documents
-from tidings.llm.personal_data import find_personal_data, vote_posteriors
+from tidings.llm.personal_data import candidate_spans, find_personal_data, vote_posteriors
 
 
 def luhn(digits):
@@ -53,6 +55,37 @@ def test_method_adds_numbers_that_run_together(spark):
     assert not any("1112" in text for text, _ in added)
 
 
+LOOSE = [
+    ("email", r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]+ ?(\(at\)|\[at\]) ?[a-z0-9-]+( ?(\.|\(dot\)|\[dot\]) ?[a-z0-9-]+)+"),
+    ("card", r"(?<![0-9])[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{1,7}(?![0-9])"),
+    ("phone", r"(?<![0-9+)(.-])(\+[0-9]{1,3}[ -])?(\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
+]
+
+# Made-up addresses and numbers; each text has the signs of some kinds only.
+LOOSE_TEXTS = [
+    "Ann.B (AT) mail [Dot] example (dot) com",
+    "ann[at]mail.example.com, 555-555-0100",
+    "(555) 555-0100 +1 555.555.0100, 1(555) 555-0100; 555-555-01000 ((555) 555-0100",
+    "4111 1111 1111 1111 14111-1111-1111-1111 41111111111111111111",
+    "no sign at all (at ) [a t]",
+    "@",
+    "",
+    None,
+]
+
+
+def test_loose_candidates_equal_plain_patterns(spark):
+    docs = spark.createDataFrame(list(enumerate(LOOSE_TEXTS)), "id int, text string")
+    for row in docs.select("text", candidate_spans(F.col("text")).alias("spans")).collect():
+        got = [(s.kind, s.start, s.end) for s in row.spans if s.loose == "True"]
+        assert got == [(k, *m.span()) for k, p in LOOSE for m in re.finditer(p, row.text or "")]
+
+
+def test_only_texts_with_the_signs_of_a_kind_are_searched_for_it(spark):
+    searched = str(candidate_spans(F.col("text")))
+    assert all(f"WHEN {sign} THEN text" in searched for sign in ("contains(text, '@')", "rlike(text, '[0-9]')"))
+
+
 def test_votes_that_agree_are_believed():
     believed = vote_posteriors({("yes", "yes", "yes"): 80, ("yes", "yes", "none"): 50, ("no", "no", "no"): 90, ("no", "yes", "no"): 9})
     assert believed["yes", "yes", "yes"] > 0.9 > 0.1 > believed["no", "no", "no"]

op1_personal_data: search only texts that can hold a match

Symptom: finding personal data took 557 CPU seconds for each GB of documents, nearly all of it in one stage that runs seven patterns over every text.
Evidence: timed one by one, the patterns for e-mail and loose telephone numbers cost most, as they try a match and look back at every character, also in texts without any "@" or digit.
Fix: a text is searched for a kind only if it has the sign or digit that every match of it contains. The number patterns test for a digit before they look back. The search for the marks of matches is a plain substring test. The spans are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 656 -> 230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 48 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4963 -> 794 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 116 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 300 -> 202 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,25 +19,29 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidings.llm.spans import match_spans
+from tidings.llm.spans import bound, match_spans
 from tidings.llm.tables import written
 
 KINDS = ("email", "ip", "card", "phone")
 
 # Possessive repeats and the checks at the front give the same matches as the
-# plain patterns, in time that grows linearly with the length of a run.
+# plain patterns, in time that grows linearly with the length of a run. A match is
+# tried at every character, so numbers start with a digit, which most characters
+# fail at once, and look back only then.
 EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
+IP = r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 
 # Looser shapes: a card number inside a longer run of digits, a telephone number
 # without its country code, and an address with its signs spelled out.
-LOOSE_CARD = r"(?<![0-9])[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{1,7}(?![0-9])"
-LOOSE_PHONE = r"(?<![0-9+)(.-])(?:\+[0-9]{1,3}[ -])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
+LOOSE_CARD = r"[0-9](?<![0-9]{2})[0-9]{3}[ -]?[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{1,7}(?![0-9])"
+LOOSE_PHONE = r"(?=[0-9+(])(?<![0-9+)(.-])(?:\+[0-9]{1,3}[ -])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 LOOSE_EMAIL = (
     r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++ ?(?:\(at\)|\[at\]) ?[a-z0-9-]++(?: ?(?:\.|\(dot\)|\[dot\]) ?[a-z0-9-]++)++"
 )
+# What every match of LOOSE_EMAIL contains.
+SPELLED_AT = r"(?i)[(\[]at[)\]]"
 
 # First digits of card issuers, and endings of addresses.
 CARD_PREFIX = r"^(?:4|5[1-5]|2[2-7]|3[47]|6(?:011|4|5))"
@@ -93,15 +97,21 @@ def _candidates(text: Column, kind: str, pattern: str, loose: bool) -> Column:
 
 def candidate_spans(text: Column) -> Column:
     """Every proposed span of a whole text, strict patterns first; empty for null."""
-
-    return F.concat(
-        _candidates(text, "email", EMAIL, False),
-        _candidates(text, "ip", IP, False),
-        _candidates(text, "card", CARD, False),
-        _candidates(text, "phone", PHONE, False),
-        _candidates(text, "email", LOOSE_EMAIL, True),
-        _candidates(text, "card", LOOSE_CARD, True),
-        _candidates(text, "phone", LOOSE_PHONE, True),
+    # Searching a whole text for a pattern is slow. A text without the sign or digit that
+    # every match contains becomes null here, and a null text isn't searched.
+    addressed = F.when(text.contains("@"), text)
+    spelled = F.when(text.rlike(SPELLED_AT), text)
+    return bound(
+        F.when(text.rlike("[0-9]"), text),
+        lambda numbered: F.concat(
+            _candidates(addressed, "email", EMAIL, False),
+            _candidates(numbered, "ip", IP, False),
+            _candidates(numbered, "card", CARD, False),
+            _candidates(numbered, "phone", PHONE, False),
+            _candidates(spelled, "email", LOOSE_EMAIL, True),
+            _candidates(numbered, "card", LOOSE_CARD, True),
+            _candidates(numbered, "phone", LOOSE_PHONE, True),
+        ),
     )
 
 

@@ -59,7 +59,7 @@ def match_spans(text: Column, pattern: str, context: int = 40) -> Column:
     ``before`` and ``after`` hold up to ``context`` characters next to the match,
     back to the previous match or on to the next one. Empty for a null text.
     """
-    safe = F.when(F.instr(text, _MARK) > 0, F.translate(text, _MARK, _STAND_IN)).otherwise(text)
+    safe = bound(text, lambda t: F.when(t.contains(_MARK), F.translate(t, _MARK, _STAND_IN)).otherwise(t))
     marked = F.regexp_replace(safe, pattern, f"{_MARK}$0{_MARK}")
 
     def located(pieces: Column) -> Column:
@@ -79,5 +79,5 @@ def match_spans(text: Column, pattern: str, context: int = 40) -> Column:
 
     none = F.from_json(F.lit("[]"), "array<struct<start:int,end:int,value:string,before:string,after:string>>")
     return bound(
-        marked, lambda m: F.when(F.instr(m, _MARK) > 0, bound(F.split(m, _MARK, -1), located)).otherwise(none)
+        marked, lambda m: F.when(m.contains(_MARK), bound(F.split(m, _MARK, -1), located)).otherwise(none)
     )
