@@ -1,10 +1,11 @@
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.odd_rows import odd_documents
 from tidings.llm.components import connected_components
-from tidings.llm.near_duplicates import drop_near_duplicates, near_duplicates, neighbour_links, simhash
+from tidings.llm.near_duplicates import _spread, drop_near_duplicates, near_duplicates, neighbour_links, simhash
 
 
 def plain_simhash(text, size=4):
@@ -75,3 +76,16 @@ def test_documents_and_copies(spark):
     # The repeated row is one document; the row without an id stays.
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(["0", "3", "4", "5", "6", "7", "10", "10", "None"])
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_grouped_fingerprints_are_dealt_to_all_tasks(spark):
+    prints = spark.range(100).groupBy(F.col("id").alias("fp")).count().select("fp")
+    assert _spread(prints).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_fingerprint_with_few_bits_is_no_neighbour_of_itself(spark):
+    # Zero gives the same values in every block.
+    prints = spark.createDataFrame([(0,), (0b11111 << 20,), (-1,)], "fp long")
+    assert neighbour_links(prints).collect() == []
+    near = spark.createDataFrame([(0,), (0b1111 << 20,), (-1,)], "fp long")
+    assert [{r.a, r.b} for r in neighbour_links(near).collect()] == [{0, 0b1111 << 20}]

@@ -81,20 +81,29 @@ def _literal(values: list[int]) -> str:
 
 
 def _spread(prints: DataFrame) -> DataFrame:
-    """Deal fingerprints to all tasks. Each becomes many rows, which their small size now doesn't show."""
-    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+    """Deal fingerprints to all tasks. Each becomes many rows, which their small size now doesn't show.
+
+    They are dealt by a hash: rows that were just grouped by ``fp`` already lie by it,
+    so Spark would leave out another dealing by ``fp`` and gather them in a few tasks.
+    """
+    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("fp"))
 
 
 def _may_have_neighbours(prints: DataFrame, distance: int) -> DataFrame:
-    """The fingerprints that share a value of a small ball with another one."""
+    """The fingerprints that share a value of a small ball with another one.
+
+    Rows aren't marked with their block: one number to sort by is much faster than two.
+    Where two blocks give the same value by chance, that only adds a fingerprint without
+    neighbours.
+    """
     radius = (distance - -(-distance // len(BLOCKS)) + 1) // 2
-    keys = []
-    for k, (low, high) in enumerate(BLOCKS):
+    values = []
+    for low, high in BLOCKS:
         rest = [b for b in range(BITS) if not low <= b < high]
         kept = _signed(sum(1 << b for b in rest))
-        keys.append(f"transform({_literal(_flips(rest, radius))}, m -> struct({k} AS block, (fp ^ m) & {kept}L AS value))")
-    emitted = _spread(prints).select("fp", F.expr(f"inline(concat({','.join(keys)}))"))
-    same = Window.partitionBy("block", "value").orderBy("fp")
+        values.append(f"transform({_literal(_flips(rest, radius))}, m -> (fp ^ m) & {kept}L)")
+    emitted = _spread(prints).select("fp", F.explode(F.expr(f"concat({','.join(values)})")).alias("value"))
+    same = Window.partitionBy("value").orderBy("fp")
     return (
         emitted.select("fp", F.lag("fp").over(same).alias("before"), F.lead("fp").over(same).alias("after"))
         .where("before is not null or after is not null")
